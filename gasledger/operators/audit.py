@@ -13,13 +13,15 @@ from gasledger.functions.gasday import utc_date
 from gasledger.operators.revisions import first_per_key
 from gasledger.specs import FIGURE_KEY, LANDING_ORDER, REVISION_KEY
 
-#: Order of revisions within a figure: applicable_at, then generated_time with NULL first.
-REVISION_ORDER = [F.col("applicable_at").asc_nulls_first(), F.col("generated_time").asc_nulls_first()]
+
+def revision_order() -> list:
+    """Order of revisions within a figure: applicable_at, then generated_time with NULL first."""
+    return [F.col("applicable_at").asc_nulls_first(), F.col("generated_time").asc_nulls_first()]
 
 
 def revision_deltas(log: DataFrame) -> DataFrame:
     """Number each revision of a figure and give its change from the previous one."""
-    w = Window.partitionBy(*FIGURE_KEY).orderBy(*REVISION_ORDER)
+    w = Window.partitionBy(*FIGURE_KEY).orderBy(*revision_order())
     prev = F.lag("value_mcm").over(w)
     return (log.select(*REVISION_KEY, "value_mcm")
             .withColumn("revision_no", F.row_number().over(w).cast("int"))

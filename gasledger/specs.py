@@ -72,12 +72,12 @@ DAILY_BALANCE = TableSpec(
     "daily_balance",
     _schema(("gas_day", DT), ("total_supply_mcm", D), ("total_demand_mcm", D), ("balance_mcm", D),
             ("status", S), ("complete", B), *LINEAGE),
-    ("gas_day",), "upsert")
+    ("gas_day",), "upsert", partition="gas_day")
 
 COMPONENT_BREAKDOWN = TableSpec(
     "component_breakdown",
     _schema(("gas_day", DT), ("component", S), ("side", S), ("volume_mcm", D), *LINEAGE),
-    ("gas_day", "component"), "upsert")
+    ("gas_day", "component"), "upsert", partition="gas_day")
 
 STORED_TABLES = {s.name: s for s in (CATALOGUE, GENERATION, REVISION_LOG, DAILY_BALANCE, COMPONENT_BREAKDOWN)}
 

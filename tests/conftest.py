@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import math
 import os
-import tempfile
 
 import pytest
 
-from gasledger.session import build_session
+from gasledger.session import build_session, checkpoint_root
 
 GAS_TABLES = ["gas_items", "gas_item_updates", "gas_readings_landed", "generation_docs", "balance_rules",
               "drilldown_sites"]
@@ -24,13 +23,12 @@ def sf_folder(name: str = "sf0.01") -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    checkpoint = tempfile.mkdtemp(prefix="gasledger-test-")
     session = build_session("local[4]", "gasledger-tests", {
         "spark.sql.shuffle.partitions": "8",
-        "spark.checkpoint.dir": checkpoint,
         "spark.driver.memory": "4g",
     })
     session.sparkContext.setLogLevel("ERROR")
+    checkpoint_root(session)
     yield session
     session.stop()
 
