@@ -8,8 +8,6 @@ under the session's checkpoint folder and return the stored result.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from gasledger.functions.gasday import utc_date
@@ -24,7 +22,8 @@ from gasledger.operators.writes import conform, new_keys_only
 from gasledger.plans.balance import DAILY_BALANCE_SQL
 from gasledger.session import checkpoint_root, scratch_dir
 from gasledger.sources import landed as src
-from gasledger.sources.store import TableStore, list_names, path_exists, read_marker, write_marker
+from gasledger.sources.runlog import CommittedRuns
+from gasledger.sources.store import TableStore, path_exists
 from gasledger.specs import (CATALOGUE, CATALOGUE_ATTRIBUTES, COMPONENT_BREAKDOWN, DAILY_BALANCE, GENERATION,
                              REVISION_KEY, REVISION_LOG, STORED_TABLES)
 
@@ -164,41 +163,47 @@ def export_tables_csv(spark: SparkSession, store: TableStore, out_root: str) ->
 class IncrementalRefresh:
     """Restartable run-by-run refresh of the revision log.
 
-    Landed files are processed in landing order, one UTC landing date per run.
-    A run writes its new revision rows and the ids of the files it processed
-    into a fresh attempt folder, then creates a commit marker naming that
-    folder. Only committed attempts are ever read, so a run stopped half-way
-    leaves nothing visible, and its files are processed again after a restart.
-    The latest flag is derived when the log is read, so it is always current.
+    Landed files are processed in landing order, by UTC landing date. A run
+    writes its new revision rows and the ids of the files it processed into a
+    fresh attempt folder, then commits it with one marker (see
+    :class:`CommittedRuns`). A run stopped half-way is invisible and its files
+    are processed again after a restart. The latest flag is derived when the log
+    is read, so it always reflects every committed run.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _committed(self) -> list[str]:
-        return sorted(read_marker(self.spark, f"{self.root}/commits/{name}")
-                      for name in list_names(self.spark, f"{self.root}/commits") if not name.startswith("."))
-
-    def _read(self, part: str, schema: str | None = None) -> DataFrame | None:
-        paths = [f"{self.root}/attempts/{a}/{part}" for a in self._committed()]
-        if not paths:
-            return None
-        reader = self.spark.read
-        if schema:
-            reader = reader.schema(schema)
-        return reader.parquet(*paths)
+        self.runs = CommittedRuns(spark, root)
 
     def processed_files(self) -> DataFrame:
-        files = self._read("files", "file_id bigint")
+        files = self.runs.read("files", "file_id bigint")
         return files if files is not None else self.spark.createDataFrame([], "file_id bigint")
 
+    def stored_rows(self) -> DataFrame | None:
+        return self.runs.read("rows")
+
     def log(self) -> DataFrame:
         """The revision log of all committed runs with the latest flag and day bounds."""
-        rows = self._read("rows")
-        if rows is None:
-            return self.spark.createDataFrame([], REVISION_LOG.schema)
-        return conform(with_day_bounds(mark_latest(rows)), REVISION_LOG.schema)
+        return log_of_rows(self.spark, self.stored_rows())
+
+    def apply(self, lines: DataFrame, items: DataFrame, name: str, before_commit=None,
+              now: Column | None = None) -> str | None:
+        """Append the unseen revisions of ``lines`` as run ``name``; a committed name is skipped."""
+        if self.runs.is_committed(name):
+            return None
+        stored = self.stored_rows()
+        candidates = first_landed(active_usable_lines(lines, items), keep_order=True)
+        fresh = candidates if stored is None else new_keys_only(candidates, stored.select(*REVISION_KEY),
+                                                                REVISION_KEY)
+        stamp = _now(now)
+        attempt = self.runs.begin(name)
+        (fresh.select(*REVISION_KEY, *LOG_VALUE_COLUMNS, F.col("fetched_at").alias("first_fetched_at"))
+         .withColumn("ingested_at", stamp).withColumn("updated_at", stamp).write.parquet(f"{attempt}/rows"))
+        lines.select("file_id").distinct().write.parquet(f"{attempt}/files")
+        if before_commit is not None:
+            before_commit(name, attempt)
+        self.runs.commit(name, attempt)
+        return attempt
 
     def run(self, landed: DataFrame, items: DataFrame, max_runs: int | None = None, days_per_run: int = 1,
             before_commit=None, now: Column | None = None) -> int:
@@ -206,8 +211,8 @@ class IncrementalRefresh:
 
         Each run covers ``days_per_run`` consecutive landing days (1 for the
         daily schedule, more to catch up a backlog); ``max_runs`` stops early.
-        ``before_commit(run_date)`` is called after a run's data is written and
-        before its commit marker, which is where a stop leaves an invisible run.
+        ``before_commit(name, attempt)`` is called after a run's data is written
+        and before its commit marker, which is where a stop leaves an invisible run.
         """
         pending = landed.join(self.processed_files(), "file_id", "left_anti")
         # One entry per landing day: the schedule of runs, small by construction.
@@ -215,26 +220,20 @@ class IncrementalRefresh:
         runs = [days[i:i + days_per_run] for i in range(0, len(days), days_per_run)]
         done = 0
         for run_days in runs[: max_runs if max_runs is not None else len(runs)]:
-            run_date = run_days[-1]
             day = utc_date("fetched_at")
-            files = pending.filter((day >= F.lit(run_days[0])) & (day <= F.lit(run_date)))
-            stored = self._read("rows")
-            candidates = first_landed(active_usable_lines(files, items))
-            fresh = candidates if stored is None else new_keys_only(candidates, stored.select(*REVISION_KEY),
-                                                                    REVISION_KEY)
-            stamp = _now(now)
-            attempt = f"{run_date.isoformat()}-{uuid.uuid4().hex[:8]}"
-            base = f"{self.root}/attempts/{attempt}"
-            (fresh.select(*REVISION_KEY, *LOG_VALUE_COLUMNS).withColumn("ingested_at", stamp)
-             .withColumn("updated_at", stamp).write.parquet(f"{base}/rows"))
-            files.select("file_id").distinct().write.parquet(f"{base}/files")
-            if before_commit is not None:
-                before_commit(run_date)
-            write_marker(self.spark, f"{self.root}/commits/{run_date.isoformat()}", attempt)
-            done += 1
+            files = pending.filter((day >= F.lit(run_days[0])) & (day <= F.lit(run_days[-1])))
+            if self.apply(files, items, run_days[-1].isoformat(), before_commit, now) is not None:
+                done += 1
         return done
 
 
+def log_of_rows(spark: SparkSession, rows: DataFrame | None) -> DataFrame:
+    """Revision-log view of stored revision rows: latest flag and day bounds added."""
+    if rows is None:
+        return spark.createDataFrame([], REVISION_LOG.schema)
+    return conform(with_day_bounds(mark_latest(rows)), REVISION_LOG.schema)
+
+
 # ------------------------------------------------------------------ queries over a folder
 def _store(spark: SparkSession, name: str) -> TableStore:
     return TableStore(spark, scratch_dir(spark, name))
