@@ -19,15 +19,18 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def _part(col: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(col, pattern, idx).try_cast("int")
+def _digits(col: Column, pos: int, length: int) -> Column:
+    return F.substring(col, pos, length).try_cast("int")
 
 
 def day_first_date(col: Column | str) -> Column:
-    """``dd/mm/yyyy`` to DATE; anything else, including impossible dates, to NULL."""
+    """``dd/mm/yyyy`` to DATE; anything else, including impossible dates, to NULL.
+
+    One regular-expression test validates the layout; the fixed-width fields
+    are then cut out with ``substring``.
+    """
     c = _c(col)
-    ts = F.try_make_timestamp_ntz(_part(c, DAY_FIRST_DATE, 3), _part(c, DAY_FIRST_DATE, 2),
-                                  _part(c, DAY_FIRST_DATE, 1), F.lit(0), F.lit(0),
+    ts = F.try_make_timestamp_ntz(_digits(c, 7, 4), _digits(c, 4, 2), _digits(c, 1, 2), F.lit(0), F.lit(0),
                                   F.lit(0).cast("decimal(8,6)"))
     return F.when(c.rlike(DAY_FIRST_DATE), ts.cast("date"))
 
@@ -35,17 +38,16 @@ def day_first_date(col: Column | str) -> Column:
 def day_first_timestamp(col: Column | str) -> Column:
     """``dd/mm/yyyy HH:MM[:SS]`` to a naive TIMESTAMP_NTZ; anything else to NULL."""
     c = _c(col)
-    p = DAY_FIRST_TIME
-    seconds = F.coalesce(F.nullif(F.regexp_extract(c, p, 6), F.lit("")), F.lit("0")).cast("decimal(8,6)")
-    ts = F.try_make_timestamp_ntz(_part(c, p, 3), _part(c, p, 2), _part(c, p, 1), _part(c, p, 4),
-                                  _part(c, p, 5), seconds)
-    return F.when(c.rlike(p), ts)
+    seconds = F.when(F.length(c) == 19, F.substring(c, 18, 2)).otherwise(F.lit("0")).try_cast("decimal(8,6)")
+    ts = F.try_make_timestamp_ntz(_digits(c, 7, 4), _digits(c, 4, 2), _digits(c, 1, 2), _digits(c, 12, 2),
+                                  _digits(c, 15, 2), seconds)
+    return F.when(c.rlike(DAY_FIRST_TIME), ts)
 
 
 def plain_number(col: Column | str) -> Column:
     """A decimal or scientific number to DOUBLE; blank, NaN, n/a, separators or text to NULL."""
     c = _c(col)
-    return F.when(c.rlike(PLAIN_NUMBER), F.regexp_extract(c, PLAIN_NUMBER, 1).cast("double"))
+    return F.when(c.rlike(PLAIN_NUMBER), F.trim(c, F.lit(" \t\n\r\f\u000b")).cast("double"))
 
 
 def json_number(col: Column | str) -> Column:

@@ -61,8 +61,9 @@ def publication_lag(log: DataFrame, items: DataFrame) -> DataFrame:
 
 def stale_items(log: DataFrame, items: DataFrame) -> DataFrame:
     """Per item: last gas day with data and days behind the newest gas day of the whole log."""
-    newest = log.select(F.max("gas_day")).scalar()
     last = log.groupBy("pubob_id").agg(F.max("gas_day").alias("last_gas_day"))
+    # One row per item here: the newest day is taken over that small table.
+    newest = F.max("last_gas_day").over(Window.partitionBy())
     return (last.join(items.select("pubob_id", "frequency"), "pubob_id", "left")
             .withColumn("days_behind", F.datediff(newest, F.col("last_gas_day")).cast("int"))
             .select("pubob_id", "frequency", "last_gas_day", "days_behind"))
@@ -70,11 +71,12 @@ def stale_items(log: DataFrame, items: DataFrame) -> DataFrame:
 
 def missing_item_days(log: DataFrame) -> DataFrame:
     """(item, gas day) pairs inside the log's span on which a publishing item has no row."""
-    span = log.agg(F.min("gas_day").alias("lo"), F.max("gas_day").alias("hi"))
-    lo, hi = span.select("lo").scalar(), span.select("hi").scalar()
     present = log.select("pubob_id", "gas_day").distinct()
-    items = log.select("pubob_id").distinct()
-    every_day = items.select("pubob_id", F.explode(F.sequence(lo, hi)).alias("gas_day"))
+    # One row per item: the log's span is taken over that small table.
+    everyone = Window.partitionBy()
+    items = (present.groupBy("pubob_id").agg(F.min("gas_day").alias("_lo"), F.max("gas_day").alias("_hi"))
+             .select("pubob_id", F.min("_lo").over(everyone).alias("_lo"), F.max("_hi").over(everyone).alias("_hi")))
+    every_day = items.select("pubob_id", F.explode(F.sequence("_lo", "_hi")).alias("gas_day"))
     return every_day.join(present, ["pubob_id", "gas_day"], "left_anti")
 
 

@@ -14,7 +14,7 @@ any of them has a row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from gasledger.operators.joins import broadcast_bounded
 from gasledger.specs import STATUS_THRESHOLD_MCM
@@ -107,16 +107,28 @@ def side_totals(breakdown: DataFrame) -> DataFrame:
                  F.coalesce(F.sum(F.when(side == "demand", F.col("volume_mcm"))), F.lit(0.0)).alias("total_demand")))
 
 
-def expected_components(breakdown: DataFrame) -> Column:
-    """Scalar subquery: distinct components anywhere in the breakdown (not in the rules)."""
-    return breakdown.select(F.count_distinct("component")).scalar()
+def over_all_days(agg: Column) -> Column:
+    """``agg`` over every row of a per-gas-day table.
+
+    Only used on tables with one row per gas day, whose size is bounded by the
+    calendar, so the single window partition stays small while the breakdown is
+    computed once instead of again for a global subquery.
+    """
+    return agg.over(Window.partitionBy())
+
+
+def _per_day(breakdown: DataFrame, *aggs: Column) -> DataFrame:
+    return (breakdown.groupBy("gas_day")
+            .agg(F.collect_set("component").alias("_components"), *aggs)
+            .withColumn("_expected", F.size(F.array_distinct(F.flatten(over_all_days(F.collect_list("_components"))))))
+            .withColumn("_present", F.size("_components")))
 
 
 def day_completeness(breakdown: DataFrame) -> DataFrame:
     """A day is complete when it has every component seen anywhere in the breakdown."""
-    return (breakdown.groupBy("gas_day")
-            .agg(F.count_distinct("component").cast("int").alias("components_present"))
-            .withColumn("components_expected", expected_components(breakdown).cast("int"))
+    return (_per_day(breakdown)
+            .select("gas_day", F.col("_present").cast("int").alias("components_present"),
+                    F.col("_expected").cast("int").alias("components_expected"))
             .withColumn("complete", F.col("components_present") == F.col("components_expected")))
 
 
@@ -134,9 +146,8 @@ def daily_balance(breakdown: DataFrame, threshold: float = STATUS_THRESHOLD_MCM,
     supply = F.coalesce(F.sum(F.when(side == "supply", F.col("volume_mcm"))), F.lit(0.0))
     demand = F.coalesce(F.sum(F.when(side == "demand", F.col("volume_mcm"))), F.lit(0.0))
     s, d = f"total_supply{totals_suffix}", f"total_demand{totals_suffix}"
-    return (breakdown.groupBy("gas_day")
-            .agg(supply.alias(s), demand.alias(d), F.count_distinct("component").alias("_present"))
+    return (_per_day(breakdown, supply.alias(s), demand.alias(d))
             .withColumn("balance_mcm", F.col(s) - F.col(d))
             .withColumn("status", status(F.col("balance_mcm"), threshold))
-            .withColumn("complete", F.col("_present") == expected_components(breakdown))
-            .drop("_present"))
+            .withColumn("complete", F.col("_present") == F.col("_expected"))
+            .select("gas_day", s, d, "balance_mcm", "status", "complete"))

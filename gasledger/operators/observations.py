@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from gasledger.functions.parsing import day_first_date, day_first_timestamp, plain_number
-from gasledger.functions.units import to_mcm
+from gasledger.functions.units import mcm_divisor, unit_key
 
 PARSED_COLUMNS = ["file_id", "line_no", "pubob_id", "fetched_at", "gas_day", "applicable_at",
                   "generated_time", "value_raw", "unit_raw", "value_mcm", "quality_indicator"]
@@ -32,7 +32,7 @@ def bad_file_ids(typed: DataFrame) -> DataFrame:
     Bad files are rare, so this side is small; adaptive execution turns the anti
     join below into a broadcast once the side's real size is known.
     """
-    return typed.filter(~F.col("line_ok")).select("file_id").distinct()
+    return typed.select("file_id", "line_ok").filter(~F.col("line_ok")).select("file_id").distinct()
 
 
 def usable_lines(typed: DataFrame) -> DataFrame:
@@ -41,10 +41,14 @@ def usable_lines(typed: DataFrame) -> DataFrame:
 
 
 def with_units(lines: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Attach the catalogue unit of each line's item and convert its value to mcm."""
-    units = catalogue.select("pubob_id", F.col("native_unit").alias("unit_raw"))
+    """Attach the catalogue unit of each line's item and convert its value to mcm.
+
+    The unit spelling is normalised once per catalogue item, not once per line.
+    """
+    units = catalogue.select("pubob_id", F.col("native_unit").alias("unit_raw"),
+                             mcm_divisor(unit_key("native_unit")).alias("_divisor"))
     return (lines.join(units, "pubob_id", "left")
-            .withColumn("value_mcm", to_mcm("value_raw", "unit_raw")))
+            .withColumn("value_mcm", F.col("value_raw") / F.col("_divisor")).drop("_divisor"))
 
 
 def parse_observations(landed: DataFrame, catalogue: DataFrame) -> DataFrame:

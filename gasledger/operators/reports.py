@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from gasledger.operators.balance import over_all_days
 from gasledger.operators.joins import broadcast_bounded
 from gasledger.specs import (NORWAY_ITEM, NORWAY_LABEL, OTHER_ENTRY_GROUP, SUBTERMINAL_COMPONENT, UKCS_GROUP)
 
@@ -62,7 +63,7 @@ def default_day(balance: DataFrame) -> DataFrame:
 
 def day_summary(balance: DataFrame) -> DataFrame:
     """Rounded totals, status, completeness, days behind the latest day and freshness."""
-    latest_day = balance.select(F.max("gas_day")).scalar()
+    latest_day = over_all_days(F.max("gas_day"))
     behind = F.datediff(latest_day, F.col("gas_day")).cast("int")
     fresh = (F.when(~F.col("complete"), F.lit("partial")).when(F.col("days_behind") > 0, F.lit("behind"))
              .otherwise(F.lit("current")))
@@ -107,10 +108,12 @@ def report_documents(summary: DataFrame, ranked: DataFrame, drill: DataFrame, de
                    .agg(F.sort_array(F.collect_list(F.struct("rank", "label", "pubob_id", "volume_mcm"))).alias("rows")))
     drill_maps = (group_lists.groupBy("gas_day")
                   .agg(F.map_from_entries(F.collect_list(F.struct("drill_group", "rows"))).alias("drilldown")))
-    d = defaults.select(F.struct("latest_day", "default_day").alias("_d"))
     docs = (summary.join(breakdown_lists, "gas_day", "left").join(drill_maps, "gas_day", "left")
             .join(trend.select("gas_day", F.col("balance_mcm").alias("trend_balance_mcm")), "gas_day", "left")
-            .withColumn("report", d.select("_d").scalar()))
+            .withColumn("report", F.struct(
+                over_all_days(F.max("gas_day")).alias("latest_day"),
+                F.coalesce(over_all_days(F.max(F.when(F.col("complete"), F.col("gas_day")))),
+                           over_all_days(F.max("gas_day"))).alias("default_day"))))
     body = F.struct(
         F.col("gas_day"), F.col("report.latest_day").alias("latest_gas_day"),
         F.col("report.default_day").alias("default_day"),

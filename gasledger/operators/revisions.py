@@ -6,15 +6,15 @@ landing run re-reads recent days); the first landed line wins. The latest
 revision of a figure ``(gas_day, pubob_id)`` is the one with the greatest
 ``applicable_at``, then the greatest ``generated_time`` with NULL lowest.
 
-Both steps are aggregations with map-side combining, so a revision landed many
-times, or one item holding a large share of all rows, does not pile up in one
-task; the flag is joined back on the figure key, where adaptive execution
-splits skewed partitions.
+Deduplication is an aggregation with map-side combining, so a revision landed
+many times never piles up in one task. The latest flag is then a window over a
+figure's distinct revisions of one gas day, a group whose size is set by how
+often the publisher revises a figure, not by how much data landed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from gasledger.functions.gasday import gas_day_end, gas_day_start
 from gasledger.specs import FIGURE_KEY, LANDING_ORDER, REVISION_KEY, REVISION_LOG
@@ -39,32 +39,32 @@ def first_landed(lines: DataFrame, keep_order: bool = False) -> DataFrame:
     return first_per_key(lines, REVISION_KEY, LANDING_ORDER, LOG_VALUE_COLUMNS, keep_order)
 
 
-def latest_marker(rows: DataFrame) -> DataFrame:
-    """Per figure, the (applicable_at, generated_time) of its latest revision (NULL lowest)."""
-    return (rows.groupBy(*FIGURE_KEY)
-            .agg(F.max(F.struct("applicable_at", "generated_time")).alias("_latest")))
-
-
-def is_latest_expr(marker: str = "_latest") -> Column:
-    m = F.col(marker)
-    return F.coalesce(m.applicable_at.eqNullSafe(F.col("applicable_at"))
-                      & m.generated_time.eqNullSafe(F.col("generated_time")), F.lit(False))
+def _latest_window() -> Window:
+    return Window.partitionBy(*FIGURE_KEY).orderBy(F.col("applicable_at").desc_nulls_last(),
+                                                   F.col("generated_time").desc_nulls_last())
 
 
 def mark_latest(rows: DataFrame) -> DataFrame:
     """Flag exactly one row per (gas_day, pubob_id) as latest; keep every row.
 
-    A row whose gas day or item is NULL never joins a marker and is never flagged.
+    Runs on revision rows (one per key), so a figure's window holds its distinct
+    revisions of one gas day, not every landed copy. A row whose gas day or
+    item is NULL is never flagged.
     """
-    marked = rows.join(latest_marker(rows), FIGURE_KEY, "left")
-    return marked.withColumn("is_latest", is_latest_expr()).drop("_latest")
+    first = F.row_number().over(_latest_window()) == 1
+    known = F.col("gas_day").isNotNull() & F.col("pubob_id").isNotNull()
+    return rows.withColumn("is_latest", first & known)
 
 
 def latest_only(rows: DataFrame) -> DataFrame:
-    """Only the latest revision of each figure, found without flagging every row."""
-    return (rows.join(latest_marker(rows), FIGURE_KEY, "inner")
-            .filter(is_latest_expr()).drop("_latest")
-            .withColumn("is_latest", F.lit(True)))
+    """Only the latest revision of each figure.
+
+    Filtering ``row_number() == 1`` lets Spark keep a per-partition top-1 before
+    the shuffle, so at most one row per figure and map task is exchanged.
+    """
+    return (rows.withColumn("_rn", F.row_number().over(_latest_window()))
+            .filter((F.col("_rn") == 1) & F.col("gas_day").isNotNull() & F.col("pubob_id").isNotNull())
+            .drop("_rn").withColumn("is_latest", F.lit(True)))
 
 
 def with_day_bounds(log: DataFrame) -> DataFrame:

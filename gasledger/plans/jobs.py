@@ -20,7 +20,7 @@ from gasledger.operators.revisions import (LOG_VALUE_COLUMNS, first_landed, late
                                            with_day_bounds)
 from gasledger.operators.writes import conform, new_keys_only
 from gasledger.plans.balance import DAILY_BALANCE_SQL
-from gasledger.session import checkpoint_root, scratch_dir
+from gasledger.session import materialise, scratch_dir
 from gasledger.sources import landed as src
 from gasledger.sources.runlog import CommittedRuns
 from gasledger.sources.store import TableStore, path_exists
@@ -33,9 +33,7 @@ def _now(now: Column | None) -> Column:
 
 
 def _materialise(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and cut its lineage."""
-    checkpoint_root(spark)
-    return df.checkpoint(eager=True)
+    return materialise(df)
 
 
 def active_usable_lines(landed: DataFrame, items: DataFrame) -> DataFrame:

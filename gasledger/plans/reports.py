@@ -20,6 +20,7 @@ from gasledger.plans.balance import BREAKDOWN_CTES
 from gasledger.plans.catalogue import DRILLDOWN_MEMBERS_CTES
 from gasledger.plans.generation import GENERATION_RECORDS_CTES, current_gas_fired
 from gasledger.plans.inputs import REVISION_LOG_CTES, active_lines, latest, utc
+from gasledger.session import materialise
 from gasledger.sources import landed as src
 from gasledger.specs import POWER_COMPONENT
 
@@ -31,22 +32,35 @@ REPLACE_FRESH_FROM = dt.date(2026, 3, 15)
 
 
 class _Inputs:
-    """Latest rows, rules, sites and catalogue of one folder, built once per query."""
+    """Latest rows, rules, sites and catalogue of one folder, built once per query.
+
+    The latest rows (one per item and gas day) feed several branches of each
+    report, so they are materialised once instead of being derived from the
+    landed lines again in every branch.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.latest = latest(spark, folder)
+        self.latest = materialise(latest(spark, folder))
         self.rules = src.balance_rules(spark, folder)
         self.sites = src.drilldown_sites(spark, folder)
         self.items = src.catalogue(spark, folder)
 
+        self._breakdown = self._balance = self._split = None
+
     def breakdown(self) -> DataFrame:
-        return bal.component_breakdown(self.latest, self.rules)
+        if self._breakdown is None:
+            self._breakdown = bal.component_breakdown(self.latest, self.rules)
+        return self._breakdown
 
     def balance(self) -> DataFrame:
-        return bal.daily_balance(self.breakdown())
+        if self._balance is None:
+            self._balance = bal.daily_balance(self.breakdown())
+        return self._balance
 
     def split(self) -> DataFrame:
-        return rep.split_residual(self.breakdown(), self.latest, self.sites)
+        if self._split is None:
+            self._split = rep.split_residual(self.breakdown(), self.latest, self.sites)
+        return self._split
 
 
 def drilldown(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job relies on: instants are UTC, AQE re-plans joins and
 #: splits skewed partitions at run time, and nothing starts a web server.
@@ -56,6 +56,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def materialise(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used where one intermediate result feeds several branches of a plan (so it is
+    computed once) and where a job must stop reading a table it is about to replace.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the checkpoint root for one job run."""
     return os.path.join(checkpoint_root(spark), "gasledger", f"{name}-{uuid.uuid4().hex[:12]}")

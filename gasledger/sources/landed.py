@@ -25,11 +25,24 @@ def catalogue_updates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def landed_readings(spark: SparkSession, folder: str) -> DataFrame:
-    return read_landed(spark, folder, "gas_readings_landed")
+    return spread(read_landed(spark, folder, "gas_readings_landed"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the session's cores when its scan yields fewer splits.
+
+    A landed table held in one large row group scans as a single task, and every
+    narrow step before the first shuffle (parsing above all) would run there.
+    Large inputs already scan as many splits, so for them this is a no-op.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def generation_docs(spark: SparkSession, folder: str) -> DataFrame:
-    return read_landed(spark, folder, "generation_docs")
+    return spread(read_landed(spark, folder, "generation_docs"))
 
 
 def drilldown_sites(spark: SparkSession, folder: str) -> DataFrame:
