@@ -294,3 +294,12 @@ REPLACE_BREAKDOWN_DAYS_SQL = (
     + "\nSELECT gas_day, component, side, volume_mcm FROM stored_breakdown WHERE gas_day NOT IN "
       "(SELECT gas_day FROM breakdown WHERE gas_day >= DATE '2026-03-15') "
       "UNION ALL SELECT gas_day, component, side, volume_mcm FROM breakdown WHERE gas_day >= DATE '2026-03-15'")
+GAS_BURN_REGRESSION_SQL = _with(
+    "SELECT count(*) AS n, "
+    "CASE WHEN count(*) >= 2 AND var_pop(x) > 0 THEN regr_slope(y, x) END AS slope, "
+    "CASE WHEN count(*) >= 2 AND var_pop(x) > 0 THEN regr_intercept(y, x) END AS intercept, "
+    "CASE WHEN count(*) >= 2 AND var_pop(x) > 0 AND regr_syy(y, x) <> 0 "
+    "THEN 1 - (regr_syy(y, x) - regr_sxy(y, x) * regr_sxy(y, x) / regr_sxx(y, x)) / regr_syy(y, x) END AS r2 "
+    "FROM (SELECT sum(generation_mwh) / 1000.0 AS x, max(power_gas_mcm) AS y FROM gen_power GROUP BY gas_day "
+    "HAVING sum(generation_mwh) IS NOT NULL AND max(power_gas_mcm) IS NOT NULL)",
+    GENERATION_RECORDS_CTES, _GENERATION_POWER_CTE)
