@@ -9,6 +9,7 @@ under the session's checkpoint folder and return the stored result.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import types as T
 
 from gasledger.functions.gasday import utc_date
 from gasledger.functions.units import to_mcm
@@ -46,9 +47,10 @@ def refresh_observations_job(spark: SparkSession, landed: DataFrame, items: Data
                              now: Column | None = None) -> DataFrame:
     """Append unseen revisions of landed files to the stored log and re-flag touched days.
 
-    Unusable files are set aside in a quarantine table. Returns written and
-    skipped line counts per item and in total. Re-running with the same files
-    writes nothing new.
+    Only the stored partitions of the gas days the landing carries are read, and
+    only the days that receive new revisions are rewritten. Unusable files are
+    set aside in a quarantine table. Returns written and skipped line counts per
+    item and in total. Re-running with the same files writes nothing new.
     """
     now = _now(now)
     quarantine_path = f"{store.root}/quarantined_lines"
@@ -59,14 +61,17 @@ def refresh_observations_job(spark: SparkSession, landed: DataFrame, items: Data
     bad.write.mode("append").parquet(quarantine_path)
 
     lines = active_usable_lines(landed, items)
-    stored_keys = store.read_keys(REVISION_LOG)
-    fresh = new_keys_only(first_landed(lines), stored_keys, REVISION_KEY)
+    candidates = materialise(first_landed(lines))
+    # The gas days this landing carries: the look-back window plus any backfilled days.
+    days = [r[0] for r in candidates.select("gas_day").distinct().collect()]
+    stored = store.read(REVISION_LOG).filter(F.col("gas_day").isin(days))
+    fresh = new_keys_only(candidates, stored.select(*REVISION_KEY), REVISION_KEY)
     fresh = _materialise(spark, fresh.withColumn("ingested_at", now).withColumn("updated_at", now))
 
-    touched = fresh.select("gas_day").distinct()
-    kept = store.read(REVISION_LOG).join(touched, "gas_day", "left_semi").drop("is_latest")
-    days = kept.unionByName(fresh, allowMissingColumns=True)
-    rows = conform(with_day_bounds(mark_latest(days)), REVISION_LOG.schema)
+    touched = [r[0] for r in fresh.select("gas_day").distinct().collect()]
+    kept = stored.filter(F.col("gas_day").isin(touched)).drop("is_latest")
+    days_rows = kept.unionByName(fresh, allowMissingColumns=True)
+    rows = conform(with_day_bounds(mark_latest(days_rows)), REVISION_LOG.schema)
     store.replace_days(REVISION_LOG, _materialise(spark, rows))
 
     written = fresh.groupBy("pubob_id").agg(F.count(F.lit(1)).alias("written"))
@@ -158,12 +163,20 @@ def export_tables_csv(spark: SparkSession, store: TableStore, out_root: str) ->
 
 
 # ------------------------------------------------------------------ incremental refresh
+#: Stored revision rows of committed runs: the revision key, values, first landing time, lineage.
+RUN_ROWS_SCHEMA = T.StructType(
+    [REVISION_LOG.schema[c] for c in REVISION_KEY + LOG_VALUE_COLUMNS]
+    + [T.StructField("first_fetched_at", T.TimestampType()), REVISION_LOG.schema["ingested_at"],
+       REVISION_LOG.schema["updated_at"]])
+FILES_SCHEMA = T.StructType([T.StructField("file_id", T.LongType())])
+
+
 class IncrementalRefresh:
     """Restartable run-by-run refresh of the revision log.
 
     Landed files are processed in landing order, by UTC landing date. A run
-    writes its new revision rows and the ids of the files it processed into a
-    fresh attempt folder, then commits it with one marker (see
+    writes its new revision rows (partitioned by gas day) and the ids of the
+    files it processed as a new attempt, then commits it with one marker (see
     :class:`CommittedRuns`). A run stopped half-way is invisible and its files
     are processed again after a restart. The latest flag is derived when the log
     is read, so it always reflects every committed run.
@@ -174,11 +187,15 @@ class IncrementalRefresh:
         self.runs = CommittedRuns(spark, root)
 
     def processed_files(self) -> DataFrame:
-        files = self.runs.read("files", "file_id bigint")
-        return files if files is not None else self.spark.createDataFrame([], "file_id bigint")
+        files = self.runs.read("files", FILES_SCHEMA)
+        return files if files is not None else self.spark.createDataFrame([], FILES_SCHEMA)
 
-    def stored_rows(self) -> DataFrame | None:
-        return self.runs.read("rows")
+    def stored_rows(self, days: list | None = None) -> DataFrame | None:
+        """Committed revision rows, only of ``days`` when given (pruned by partition)."""
+        rows = self.runs.read("rows", RUN_ROWS_SCHEMA)
+        if rows is not None and days is not None:
+            rows = rows.filter(F.col("gas_day").isin(days))
+        return rows
 
     def log(self) -> DataFrame:
         """The revision log of all committed runs with the latest flag and day bounds."""
@@ -186,20 +203,27 @@ class IncrementalRefresh:
 
     def apply(self, lines: DataFrame, items: DataFrame, name: str, before_commit=None,
               now: Column | None = None) -> str | None:
-        """Append the unseen revisions of ``lines`` as run ``name``; a committed name is skipped."""
+        """Append the unseen revisions of ``lines`` as run ``name``; a committed name is skipped.
+
+        Only stored rows of the gas days the run carries are read for the
+        comparison, so a run costs in proportion to the days it touches.
+        """
         if self.runs.is_committed(name):
             return None
-        stored = self.stored_rows()
-        candidates = first_landed(active_usable_lines(lines, items), keep_order=True)
+        candidates = materialise(first_landed(active_usable_lines(lines, items), keep_order=True))
+        # The gas days of one run: a short list (the look-back window plus backfilled days).
+        days = [r[0] for r in candidates.select("gas_day").distinct().collect()]
+        stored = self.stored_rows(days)
         fresh = candidates if stored is None else new_keys_only(candidates, stored.select(*REVISION_KEY),
                                                                 REVISION_KEY)
         stamp = _now(now)
         attempt = self.runs.begin(name)
-        (fresh.select(*REVISION_KEY, *LOG_VALUE_COLUMNS, F.col("fetched_at").alias("first_fetched_at"))
-         .withColumn("ingested_at", stamp).withColumn("updated_at", stamp).write.parquet(f"{attempt}/rows"))
-        lines.select("file_id").distinct().write.parquet(f"{attempt}/files")
+        rows = (fresh.select(*REVISION_KEY, *LOG_VALUE_COLUMNS, F.col("fetched_at").alias("first_fetched_at"))
+                .withColumn("ingested_at", stamp).withColumn("updated_at", stamp))
+        self.runs.write(rows, "rows", attempt, ("gas_day",))
+        self.runs.write(lines.select("file_id").distinct(), "files", attempt)
         if before_commit is not None:
-            before_commit(name, attempt)
+            before_commit(name, attempt, days)
         self.runs.commit(name, attempt)
         return attempt
 
@@ -209,7 +233,7 @@ class IncrementalRefresh:
 
         Each run covers ``days_per_run`` consecutive landing days (1 for the
         daily schedule, more to catch up a backlog); ``max_runs`` stops early.
-        ``before_commit(name, attempt)`` is called after a run's data is written
+        ``before_commit(name, attempt, days)`` is called after a run's data is written
         and before its commit marker, which is where a stop leaves an invisible run.
         """
         pending = landed.join(self.processed_files(), "file_id", "left_anti")

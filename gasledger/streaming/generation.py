@@ -20,7 +20,7 @@ class GenerationSink:
         self.runs = CommittedRuns(spark, root)
 
     def current(self) -> DataFrame:
-        snapshot = self.runs.read("current", last_only=True)
+        snapshot = self.runs.read("current", GENERATION.schema, last_only=True)
         if snapshot is None:
             return self.spark.createDataFrame([], GENERATION.schema)
         return snapshot.select(*GENERATION.columns)
@@ -32,7 +32,7 @@ class GenerationSink:
         incoming = gen.current_readings(gen.gas_fired(gen.parse_generation_docs(batch)))
         merged = gen.upsert_readings(self.current(), incoming, F.current_timestamp())
         attempt = self.runs.begin(name)
-        merged.write.parquet(f"{attempt}/current")
+        self.runs.write(merged.select(*GENERATION.columns), "current", attempt)
         self.runs.commit(name, attempt)
 
 

@@ -49,7 +49,7 @@ def test_incremental_stop_inside_a_run_then_restart(spark, folder):
     visible = job.log().count()
     files = job.processed_files().count()
 
-    def stop(name, attempt):
+    def stop(name, attempt, days):
         raise Stop(name)
 
     with pytest.raises(Stop):
