@@ -90,7 +90,9 @@ class TableStore:
 
     def overwrite(self, spec: TableSpec, rows: DataFrame) -> None:
         """Replace the whole table with ``rows`` (which must not read from it; checkpoint first)."""
-        writer = rows.select(*spec.columns).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        out = rows.select(*spec.columns)
+        out = out.hint("rebalance", spec.partition) if spec.partition else out.hint("rebalance")
+        writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if spec.partition:
             writer = writer.partitionBy(spec.partition)
         writer.parquet(self.path(spec))
@@ -100,9 +102,10 @@ class TableStore:
 
         The table is partitioned by ``day`` and written with dynamic partition
         overwrite, so no stored row is read and empty ``rows`` removes nothing.
+        A rebalance on the day keeps file counts per partition small.
         """
-        (rows.select(*spec.columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(day).parquet(self.path(spec)))
+        (rows.select(*spec.columns).hint("rebalance", day).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(day).parquet(self.path(spec)))
 
     def export_csv(self, spec: TableSpec, out_root: str) -> str:
         """Publish the table as a headed CSV folder for BI tools; returns its path."""

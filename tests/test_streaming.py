@@ -37,7 +37,7 @@ def _land_in_two_halves(spark, table, start):
 def test_stream_revision_log_late_alerts_and_balance(spark, folder):
     items, rules = src.catalogue(spark, folder), src.balance_rules(spark, folder)
     sink = obs_stream.RevisionLogSink(spark, scratch_dir(spark, "test-stream"), items, late_after_days=3, rules=rules)
-    _land_in_two_halves(spark, src.landed_readings(spark, folder),
+    _land_in_two_halves(spark, src.read_landed(spark, folder, "gas_readings_landed"),
                         lambda glob, cp: obs_stream.start(spark, glob, sink, cp, files_per_batch=3))
     assert_same_rows(sink.log().select(*LOG_COLS),
                      [tuple(r) for r in revisions.refresh_observations(spark, folder).select(*LOG_COLS).collect()])
@@ -49,7 +49,7 @@ def test_stream_revision_log_late_alerts_and_balance(spark, folder):
 
 def test_stream_generation_current(spark, folder):
     sink = gen_stream.GenerationSink(spark, scratch_dir(spark, "test-gen-stream"))
-    _land_in_two_halves(spark, src.generation_docs(spark, folder),
+    _land_in_two_halves(spark, src.read_landed(spark, folder, "generation_docs"),
                         lambda glob, cp: gen_stream.start(spark, glob, sink, cp, files_per_batch=1))
     cols = ["settlement_date", "settlement_period", "fuel_type", "generation_mw", "publish_time", "gas_day"]
     expected = generation.refresh_generation(spark, folder).select(*cols)
