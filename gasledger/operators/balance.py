@@ -151,3 +151,41 @@ def daily_balance(breakdown: DataFrame, threshold: float = STATUS_THRESHOLD_MCM,
             .withColumn("status", status(F.col("balance_mcm"), threshold))
             .withColumn("complete", F.col("_present") == F.col("_expected"))
             .select("gas_day", s, d, "balance_mcm", "status", "complete"))
+
+
+def first_only(rows: DataFrame) -> DataFrame:
+    """The first published revision of each figure (least applicable_at, then generated_time, NULL first)."""
+    w = Window.partitionBy("gas_day", "pubob_id").orderBy(F.col("applicable_at").asc_nulls_first(),
+                                                         F.col("generated_time").asc_nulls_first())
+    return (rows.withColumn("_rn", F.row_number().over(w))
+            .filter((F.col("_rn") == 1) & F.col("gas_day").isNotNull() & F.col("pubob_id").isNotNull())
+            .drop("_rn"))
+
+
+def balance_revision_impact(first_balance: DataFrame, latest_balance: DataFrame) -> DataFrame:
+    """Per gas day, the balance from first-published figures against the balance from the latest ones."""
+    first = first_balance.select("gas_day", F.col("balance_mcm").alias("first_balance_mcm"),
+                                 F.col("status").alias("first_status"))
+    latest = latest_balance.select("gas_day", F.col("balance_mcm").alias("latest_balance_mcm"),
+                                   F.col("status").alias("latest_status"), "complete")
+    return (first.join(latest, "gas_day", "full")
+            .withColumn("revision_mcm", F.col("latest_balance_mcm") - F.col("first_balance_mcm"))
+            .select("gas_day", "first_balance_mcm", "latest_balance_mcm", "revision_mcm", "first_status",
+                    "latest_status", "complete"))
+
+
+def rolling_balance(balance: DataFrame, days: int = 7) -> DataFrame:
+    """Sums of supply, demand and balance over the complete gas days of each trailing ``days``-day window."""
+    complete = balance.filter(F.col("complete")).withColumn("_d", F.unix_date("gas_day"))
+    w = Window.orderBy("_d").rangeBetween(-(days - 1), 0)  # one row per gas day: a small table
+    return complete.select(
+        "gas_day", F.count(F.lit(1)).over(w).cast("int").alias("days_in_window"),
+        F.sum("total_supply").over(w).alias("supply_mcm"), F.sum("total_demand").over(w).alias("demand_mcm"),
+        F.sum("balance_mcm").over(w).alias("balance_mcm"))
+
+
+def component_share(breakdown: DataFrame) -> DataFrame:
+    """Each component's share of its side's total on its gas day (NULL when the side totals 0)."""
+    side_total = F.sum("volume_mcm").over(Window.partitionBy("gas_day", "side"))
+    return breakdown.select("gas_day", "component", "side", "volume_mcm",
+                            F.when(side_total != 0, F.col("volume_mcm") / side_total).alias("share"))

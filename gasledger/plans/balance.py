@@ -6,7 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gasledger.operators import balance as bal
-from gasledger.plans.inputs import REVISION_LOG_CTES, latest
+from gasledger.operators.revisions import first_landed, latest_only
+from gasledger.plans.inputs import REVISION_LOG_CTES, active_lines, latest
+from gasledger.session import materialise
 from gasledger.sources import landed as src
 
 
@@ -117,3 +119,42 @@ DAY_COMPLETENESS_SQL = _balance_sql(
     "count(DISTINCT component) = (SELECT count(DISTINCT component) FROM breakdown) AS complete "
     "FROM breakdown GROUP BY gas_day")
 DAILY_BALANCE_SQL = _balance_sql("SELECT * FROM daily")
+
+
+def balance_revision_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each day's balance moved from the first published figures to the latest ones."""
+    rows = materialise(first_landed(active_lines(spark, folder)))
+    rules = src.balance_rules(spark, folder)
+    first = bal.daily_balance(bal.component_breakdown(bal.first_only(rows), rules))
+    last = bal.daily_balance(bal.component_breakdown(latest_only(rows), rules))
+    return bal.balance_revision_impact(first, last)
+
+
+def rolling_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Seven-day trailing sums of supply, demand and balance over complete gas days."""
+    return bal.rolling_balance(daily_balance(spark, folder))
+
+
+def component_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each component in its side's daily total."""
+    return bal.component_share(component_breakdown(spark, folder))
+
+
+_FIRST_LATEST = REVISION_LOG_CTES.replace(
+    "latest AS (\n  SELECT * FROM log WHERE is_latest)",
+    "latest AS (\n  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY gas_day, pubob_id ORDER BY applicable_at "
+    "ASC NULLS FIRST, generated_time ASC NULLS FIRST) AS first_rank FROM log) WHERE first_rank = 1)")
+BALANCE_REVISION_IMPACT_SQL = (
+    "WITH first_daily AS (WITH " + _FIRST_LATEST + "," + BREAKDOWN_CTES + " SELECT * FROM daily), "
+    "latest_daily AS (WITH " + REVISION_LOG_CTES + "," + BREAKDOWN_CTES + " SELECT * FROM daily) "
+    "SELECT coalesce(f.gas_day, l.gas_day) AS gas_day, f.balance_mcm AS first_balance_mcm, "
+    "l.balance_mcm AS latest_balance_mcm, l.balance_mcm - f.balance_mcm AS revision_mcm, "
+    "f.status AS first_status, l.status AS latest_status, l.complete "
+    "FROM first_daily f FULL JOIN latest_daily l ON f.gas_day = l.gas_day")
+ROLLING_BALANCE_SQL = _balance_sql(
+    "SELECT gas_day, CAST(count(*) OVER w AS INTEGER) AS days_in_window, sum(total_supply) OVER w AS supply_mcm, "
+    "sum(total_demand) OVER w AS demand_mcm, sum(balance_mcm) OVER w AS balance_mcm FROM daily WHERE complete "
+    "WINDOW w AS (ORDER BY gas_day RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW)")
+COMPONENT_SHARE_SQL = _balance_sql(
+    "SELECT gas_day, component, side, volume_mcm, CASE WHEN sum(volume_mcm) OVER (PARTITION BY gas_day, side) <> 0 "
+    "THEN volume_mcm / sum(volume_mcm) OVER (PARTITION BY gas_day, side) END AS share FROM breakdown")
