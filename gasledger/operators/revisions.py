@@ -67,6 +67,24 @@ def latest_only(rows: DataFrame) -> DataFrame:
             .drop("_rn").withColumn("is_latest", F.lit(True)))
 
 
+def latest_landed(lines: DataFrame) -> DataFrame:
+    """Latest revision of each figure straight from typed lines, valued by its first landed line.
+
+    Equivalent to ``latest_only(first_landed(lines))`` without deduplicating every
+    revision first: one ``row_number`` orders a figure's lines by revision time
+    (newest first, NULL lowest) and then by landing order, and the ``= 1`` filter
+    lets Spark keep a top-1 per figure in every map task, so the shuffle carries
+    at most one row per figure and task however often a revision landed.
+    """
+    w = Window.partitionBy(*FIGURE_KEY).orderBy(
+        F.col("applicable_at").desc_nulls_last(), F.col("generated_time").desc_nulls_last(),
+        *[F.col(c).asc() for c in LANDING_ORDER])
+    return (lines.withColumn("_rn", F.row_number().over(w))
+            .filter((F.col("_rn") == 1) & F.col("gas_day").isNotNull() & F.col("pubob_id").isNotNull())
+            .select(*REVISION_KEY, *LOG_VALUE_COLUMNS)
+            .withColumn("is_latest", F.lit(True)))
+
+
 def with_day_bounds(log: DataFrame) -> DataFrame:
     """Add the UTC start and end instants of each row's gas day."""
     return (log.withColumn("gas_day_start_utc", gas_day_start("gas_day"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from gasledger.operators import catalogue as cat
 from gasledger.operators import observations as obs
-from gasledger.operators.revisions import build_log, first_landed, latest_only
+from gasledger.operators.revisions import build_log, latest_landed
 from gasledger.sources import landed as src
 
 
@@ -40,7 +40,7 @@ def revision_log(spark: SparkSession, folder: str, fetched_before: dt.datetime |
 
 def latest(spark: SparkSession, folder: str) -> DataFrame:
     """Latest revision of every figure (without flagging the other rows)."""
-    return latest_only(first_landed(active_lines(spark, folder)))
+    return latest_landed(active_lines(spark, folder))
 
 
 def utc(*args: int) -> dt.datetime:

@@ -17,7 +17,7 @@ from gasledger.operators import balance as bal
 from gasledger.operators import catalogue as cat
 from gasledger.operators import generation as gen
 from gasledger.operators import observations as obs
-from gasledger.operators.revisions import (LOG_VALUE_COLUMNS, first_landed, latest_only, mark_latest,
+from gasledger.operators.revisions import (LOG_VALUE_COLUMNS, first_landed, latest_landed, mark_latest,
                                            with_day_bounds)
 from gasledger.operators.writes import conform, new_keys_only
 from gasledger.plans.balance import DAILY_BALANCE_SQL
@@ -264,8 +264,7 @@ def _store(spark: SparkSession, name: str) -> TableStore:
 def persist_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Stored daily balance after persisting the breakdown and balance of all landed data (run twice)."""
     store = _store(spark, "persist-balance")
-    latest = latest_only(first_landed(active_usable_lines(src.landed_readings(spark, folder),
-                                                          src.catalogue(spark, folder))))
+    latest = latest_landed(active_usable_lines(src.landed_readings(spark, folder), src.catalogue(spark, folder)))
     rules = src.balance_rules(spark, folder)
     persist_balance_job(spark, latest, rules, store)
     return persist_balance_job(spark, latest, rules, store)

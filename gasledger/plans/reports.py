@@ -14,7 +14,7 @@ from gasledger.operators import catalogue as cat
 from gasledger.operators import reconcile as rec
 from gasledger.operators import reports as rep
 from gasledger.operators.generation import energy_by_gas_day
-from gasledger.operators.revisions import first_landed, latest_only
+from gasledger.operators.revisions import latest_landed
 from gasledger.operators.writes import replace_days
 from gasledger.plans.balance import BREAKDOWN_CTES
 from gasledger.plans.catalogue import DRILLDOWN_MEMBERS_CTES
@@ -124,8 +124,8 @@ def linepack_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def balance_as_of(spark: SparkSession, folder: str, as_of: dt.datetime = BALANCE_AS_OF) -> DataFrame:
     """Daily balance from the revisions applicable at ``as_of`` (naive publisher time)."""
-    rows = first_landed(active_lines(spark, folder)).filter(F.col("applicable_at") <= F.lit(as_of).cast("timestamp_ntz"))
-    breakdown = bal.component_breakdown(latest_only(rows), src.balance_rules(spark, folder))
+    lines = active_lines(spark, folder).filter(F.col("applicable_at") <= F.lit(as_of).cast("timestamp_ntz"))
+    breakdown = bal.component_breakdown(latest_landed(lines), src.balance_rules(spark, folder))
     return bal.daily_balance(breakdown)
 
 
@@ -133,7 +133,7 @@ def replace_breakdown_days(spark: SparkSession, folder: str, cut: dt.datetime =
                            fresh_from: dt.date = REPLACE_FRESH_FROM) -> DataFrame:
     """Stored breakdown (files before ``cut``) with every day of the fresh breakdown replaced."""
     rules = src.balance_rules(spark, folder)
-    stored = bal.component_breakdown(latest_only(first_landed(active_lines(spark, folder, cut))), rules)
+    stored = bal.component_breakdown(latest_landed(active_lines(spark, folder, cut)), rules)
     fresh = bal.component_breakdown(latest(spark, folder), rules).filter(F.col("gas_day") >= F.lit(fresh_from))
     return replace_days(stored, fresh)
 

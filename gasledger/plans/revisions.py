@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from gasledger.functions.gasday import gas_day_end, gas_day_start, hours_between
 from gasledger.operators import audit
 from gasledger.operators import observations as obs
-from gasledger.operators.revisions import LOG_VALUE_COLUMNS, first_landed, latest_only, mark_latest
+from gasledger.operators.revisions import LOG_VALUE_COLUMNS, first_landed, latest_landed, mark_latest
 from gasledger.operators.writes import conform, new_keys_only
 from gasledger.plans.inputs import REVISION_LOG_CTES, active_lines, latest, parsed_lines, revision_log, utc
 from gasledger.sources import landed as src
@@ -167,7 +167,7 @@ def approx_distinct_items_per_day(spark: SparkSession, folder: str) -> DataFrame
 
 def approx_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 95th percentile of each item's daily latest mcm value."""
-    return audit.approx_value_quantiles(latest_only(first_landed(active_lines(spark, folder))))
+    return audit.approx_value_quantiles(latest_landed(active_lines(spark, folder)))
 
 
 # ------------------------------------------------------------ reference SQL (DuckDB)
