@@ -12,8 +12,11 @@ from gasledger.operators import audit
 from gasledger.operators import observations as obs
 from gasledger.operators.revisions import LOG_VALUE_COLUMNS, first_landed, latest_landed, mark_latest
 from gasledger.operators.writes import conform, new_keys_only
+from gasledger.plans.jobs import refresh_observations_job
 from gasledger.plans.inputs import REVISION_LOG_CTES, active_lines, latest, parsed_lines, revision_log, utc
+from gasledger.session import scratch_dir
 from gasledger.sources import landed as src
+from gasledger.sources.store import TableStore
 from gasledger.specs import REVISION_KEY, REVISION_LOG
 
 LOG_VIEW_COLUMNS = ["gas_day", "pubob_id", "value_raw", "unit_raw", "value_mcm", "applicable_at",
@@ -75,8 +78,21 @@ def stored_log(spark: SparkSession, folder: str, cut: dt.datetime = STORED_CUT)
     return revision_log(spark, folder, fetched_before=cut)
 
 
-def stored_revision_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct keys of the stored revision log (files landed before the cut)."""
+def stored_revision_keys(spark: SparkSession, folder: str, cut: dt.datetime = STORED_CUT) -> DataFrame:
+    """Distinct keys of the stored revision log, scanning only its key columns.
+
+    The log is written by the refresh job from files landed before ``cut`` into a
+    fresh store; a missing or empty log scans as no rows.
+    """
+    store = TableStore(spark, scratch_dir(spark, "stored-keys"))
+    landed = src.landed_readings(spark, folder).filter(F.col("fetched_at") < F.lit(cut))
+    if store.read_keys(REVISION_LOG).count() == 0:
+        refresh_observations_job(spark, landed, src.catalogue(spark, folder), store)
+    return store.read_keys(REVISION_LOG)
+
+
+def stored_keys_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct keys of the log built from files landed before the cut, as a plan (no store)."""
     return stored_log(spark, folder).select(*REVISION_KEY).distinct()
 
 
@@ -87,14 +103,14 @@ def incoming_lines(spark: SparkSession, folder: str, cut: dt.datetime = STORED_C
 def append_new_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """Incoming revisions (first landed line per key) whose key is not stored yet."""
     incoming = first_landed(incoming_lines(spark, folder))
-    fresh = new_keys_only(incoming, stored_revision_keys(spark, folder), REVISION_KEY)
+    fresh = new_keys_only(incoming, stored_keys_plan(spark, folder), REVISION_KEY)
     return fresh.select(*REVISION_KEY, *LOG_VALUE_COLUMNS)
 
 
 def write_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per item and in total: incoming lines written and lines skipped as already stored."""
     lines = incoming_lines(spark, folder)
-    written = (new_keys_only(lines.select("pubob_id", *REVISION_KEY), stored_revision_keys(spark, folder),
+    written = (new_keys_only(lines.select("pubob_id", *REVISION_KEY), stored_keys_plan(spark, folder),
                              REVISION_KEY).select(*REVISION_KEY).distinct()
                .groupBy("pubob_id").agg(F.count(F.lit(1)).alias("written")))
     per_item = (lines.groupBy("pubob_id").agg(F.count(F.lit(1)).alias("lines"))
