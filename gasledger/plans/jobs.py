@@ -26,6 +26,7 @@ from gasledger.sources import landed as src
 from gasledger.sources.runlog import CommittedRuns
 from gasledger.sources.store import TableStore, path_exists
 from gasledger.specs import (CATALOGUE, CATALOGUE_ATTRIBUTES, COMPONENT_BREAKDOWN, DAILY_BALANCE, GENERATION,
+                             LANDED_SCHEMAS,
                              REVISION_KEY, REVISION_LOG, STORED_TABLES)
 
 
@@ -271,9 +272,15 @@ def persist_balance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def initialise_tables_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Initialise the stored tables twice; the second pass creates nothing. Lists tables and row counts."""
+    """Initialise the stored tables, load the folder's catalogue, then initialise again.
+
+    The second pass creates nothing and leaves the loaded catalogue as it was;
+    the result lists each table, whether each pass created it, and its rows.
+    """
     store = _store(spark, "initialise")
     first = initialise_tables(spark, store)
+    no_deliveries = spark.createDataFrame([], LANDED_SCHEMAS["gas_item_updates"])
+    refresh_catalogue_job(spark, src.catalogue(spark, folder), no_deliveries, store)
     second = initialise_tables(spark, store).withColumnRenamed("created", "created_again")
     counts = [(spec.name, store.read(spec).count()) for spec in STORED_TABLES.values()]
     return (first.join(second.drop("path"), "table_name")
