@@ -156,3 +156,22 @@ def approx_value_quantiles(latest: DataFrame, accuracy: int = 10_000) -> DataFra
             .groupBy("pubob_id")
             .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
             .select("pubob_id", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95")))
+
+
+def item_value_outliers(latest: DataFrame, threshold: float = 5.0) -> DataFrame:
+    """Latest daily values far from their item's own median, by robust z-score.
+
+    ``z = (value - median) / (1.4826 * MAD)`` with the median absolute deviation
+    of the item's latest non-NULL values; rows with ``|z| > threshold`` are kept.
+    Items whose MAD is 0 give no z-score. Medians are exact per item: an item
+    has one latest value per gas day, so its group is bounded by the calendar.
+    """
+    v = F.col("value_mcm")
+    values = latest.filter(v.isNotNull()).select("gas_day", "pubob_id", "value_mcm")
+    centre = values.groupBy("pubob_id").agg(F.median("value_mcm").alias("median_mcm"))
+    spread = (values.join(centre, "pubob_id")
+              .groupBy("pubob_id").agg(F.median(F.abs(v - F.col("median_mcm"))).alias("mad_mcm")))
+    scored = (values.join(centre, "pubob_id").join(spread, "pubob_id")
+              .withColumn("z", F.when(F.col("mad_mcm") > 0,
+                                      (v - F.col("median_mcm")) / (F.lit(1.4826) * F.col("mad_mcm")))))
+    return scored.filter(F.abs("z") > threshold).select("gas_day", "pubob_id", "value_mcm", "median_mcm", "mad_mcm", "z")

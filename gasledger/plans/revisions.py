@@ -14,7 +14,7 @@ from gasledger.operators.revisions import LOG_VALUE_COLUMNS, first_landed, lates
 from gasledger.operators.writes import conform, new_keys_only
 from gasledger.plans.jobs import refresh_observations_job
 from gasledger.plans.inputs import REVISION_LOG_CTES, active_lines, latest, parsed_lines, revision_log, utc
-from gasledger.session import scratch_dir
+from gasledger.session import materialise, scratch_dir
 from gasledger.sources import landed as src
 from gasledger.sources.store import TableStore
 from gasledger.specs import REVISION_KEY, REVISION_LOG
@@ -307,3 +307,18 @@ BATCH_WRITE_STATS_SQL = _with(
     "LEFT JOIN (SELECT run_date, count(*) AS written FROM (SELECT min(CAST(fetched_at AS DATE)) AS run_date "
     "FROM active_lines GROUP BY gas_day, pubob_id, applicable_at, generated_time) GROUP BY run_date) w "
     "ON r.run_date = w.run_date")
+
+
+def item_value_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest daily values more than five robust standard deviations from the item's median."""
+    return audit.item_value_outliers(materialise(latest_landed(active_lines(spark, folder))))
+
+
+ITEM_VALUE_OUTLIERS_SQL = _with(
+    "SELECT v.gas_day, v.pubob_id, v.value_mcm, c.median_mcm, c.mad_mcm, "
+    "(v.value_mcm - c.median_mcm) / (1.4826 * c.mad_mcm) AS z FROM latest v JOIN ("
+    "SELECT l.pubob_id, m.median_mcm, median(abs(l.value_mcm - m.median_mcm)) AS mad_mcm FROM latest l JOIN "
+    "(SELECT pubob_id, median(value_mcm) AS median_mcm FROM latest WHERE value_mcm IS NOT NULL GROUP BY pubob_id) m "
+    "ON l.pubob_id = m.pubob_id WHERE l.value_mcm IS NOT NULL GROUP BY l.pubob_id, m.median_mcm) c "
+    "ON v.pubob_id = c.pubob_id WHERE v.value_mcm IS NOT NULL AND c.mad_mcm > 0 "
+    "AND abs((v.value_mcm - c.median_mcm) / (1.4826 * c.mad_mcm)) > 5.0")
