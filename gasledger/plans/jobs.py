@@ -88,10 +88,17 @@ def refresh_observations_job(spark: SparkSession, landed: DataFrame, items: Data
 
 def refresh_generation_job(spark: SparkSession, docs: DataFrame, store: TableStore,
                            now: Column | None = None) -> DataFrame:
-    """Upsert gas-fired records of landed documents into the current-state generation table."""
-    incoming = gen.current_readings(gen.gas_fired(gen.parse_generation_docs(docs)))
-    merged = gen.upsert_readings(store.read(GENERATION), incoming, _now(now))
-    store.overwrite(GENERATION, _materialise(spark, merged))
+    """Upsert gas-fired records of landed documents into the current-state generation table.
+
+    The table is partitioned by settlement date; only the dates the documents
+    carry are read and rewritten.
+    """
+    incoming = materialise(gen.current_readings(gen.gas_fired(gen.parse_generation_docs(docs))))
+    # Settlement dates carried by this landing: a few per document.
+    dates = [r[0] for r in incoming.select("settlement_date").distinct().collect()]
+    stored = store.read(GENERATION).filter(F.col("settlement_date").isin(dates))
+    merged = gen.upsert_readings(stored, incoming, _now(now))
+    store.replace_days(GENERATION, _materialise(spark, merged), day="settlement_date")
     return store.read(GENERATION)
 
 

@@ -59,7 +59,7 @@ GENERATION = TableSpec(
     "elexon_generation_hh",
     _schema(("settlement_date", DT), ("settlement_period", I), ("fuel_type", S), ("generation_mw", D),
             ("start_time", TS), ("publish_time", TS), ("gas_day", DT), *LINEAGE),
-    ("settlement_date", "settlement_period", "fuel_type"), "upsert")
+    ("settlement_date", "settlement_period", "fuel_type"), "upsert", partition="settlement_date")
 
 REVISION_LOG = TableSpec(
     "national_gas_daily",
