@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, functions as F
 
 from gasledger.functions.parsing import day_first_date, day_first_timestamp, plain_number
 from gasledger.functions.units import mcm_divisor, unit_key
+from gasledger.operators.joins import broadcast_bounded
+
+#: Catalogues beyond this many items are joined without a broadcast.
+MAX_BROADCAST_ITEMS = 2_000_000
 
 PARSED_COLUMNS = ["file_id", "line_no", "pubob_id", "fetched_at", "gas_day", "applicable_at",
                   "generated_time", "value_raw", "unit_raw", "value_mcm", "quality_indicator"]
@@ -47,7 +51,7 @@ def with_units(lines: DataFrame, catalogue: DataFrame) -> DataFrame:
     """
     units = catalogue.select("pubob_id", F.col("native_unit").alias("unit_raw"),
                              mcm_divisor(unit_key("native_unit")).alias("_divisor"))
-    return (lines.join(units, "pubob_id", "left")
+    return (lines.join(broadcast_bounded(units, MAX_BROADCAST_ITEMS), "pubob_id", "left")
             .withColumn("value_mcm", F.col("value_raw") / F.col("_divisor")).drop("_divisor"))
 
 

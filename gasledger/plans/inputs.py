@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from gasledger.operators import catalogue as cat
 from gasledger.operators import observations as obs
+from gasledger.operators.joins import broadcast_bounded
 from gasledger.operators.revisions import build_log, latest_landed
 from gasledger.sources import landed as src
 
@@ -30,7 +31,8 @@ def active_lines(spark: SparkSession, folder: str, fetched_before: dt.datetime |
         landed = landed.filter(F.col("fetched_at") >= F.lit(fetched_from))
     items = src.catalogue(spark, folder)
     lines = obs.parse_observations(landed, items)
-    return lines.join(cat.active_items(items).select("pubob_id"), "pubob_id", "left_semi")
+    collected = broadcast_bounded(cat.active_items(items).select("pubob_id"), obs.MAX_BROADCAST_ITEMS)
+    return lines.join(collected, "pubob_id", "left_semi")
 
 
 def revision_log(spark: SparkSession, folder: str, fetched_before: dt.datetime | None = None) -> DataFrame:

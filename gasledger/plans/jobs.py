@@ -19,6 +19,7 @@ from gasledger.operators import generation as gen
 from gasledger.operators import observations as obs
 from gasledger.operators.revisions import (LOG_VALUE_COLUMNS, first_landed, latest_landed, mark_latest,
                                            with_day_bounds)
+from gasledger.operators.joins import broadcast_bounded
 from gasledger.operators.writes import conform, new_keys_only
 from gasledger.plans.balance import DAILY_BALANCE_SQL
 from gasledger.session import materialise, scratch_dir
@@ -40,7 +41,8 @@ def _materialise(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 def active_usable_lines(landed: DataFrame, items: DataFrame) -> DataFrame:
     lines = obs.parse_observations(landed, items)
-    return lines.join(cat.active_items(items).select("pubob_id"), "pubob_id", "left_semi")
+    collected = broadcast_bounded(cat.active_items(items).select("pubob_id"), obs.MAX_BROADCAST_ITEMS)
+    return lines.join(collected, "pubob_id", "left_semi")
 
 
 # ------------------------------------------------------------------ refreshes
