@@ -335,3 +335,19 @@ def refresh_observations_stored(spark: SparkSession, folder: str) -> DataFrame:
 PERSIST_BALANCE_SQL = DAILY_BALANCE_SQL.replace(
     "SELECT * FROM daily", "SELECT gas_day, total_supply AS total_supply_mcm, total_demand AS total_demand_mcm, "
     "balance_mcm, status, complete FROM daily")
+
+
+def refresh_generation_stored(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored generation table after running the refresh job twice over all landed documents."""
+    store = _store(spark, "refresh-generation")
+    docs = src.generation_docs(spark, folder)
+    refresh_generation_job(spark, docs, store)
+    return refresh_generation_job(spark, docs, store)
+
+
+def refresh_catalogue_stored(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored catalogue after loading the items and merging every delivery, run twice."""
+    store = _store(spark, "refresh-catalogue")
+    items, updates = src.catalogue(spark, folder), src.catalogue_updates(spark, folder)
+    refresh_catalogue_job(spark, items, updates, store)
+    return refresh_catalogue_job(spark, items, updates, store)
