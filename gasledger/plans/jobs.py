@@ -22,6 +22,7 @@ from gasledger.operators.revisions import (LOG_VALUE_COLUMNS, first_landed, late
 from gasledger.operators.joins import broadcast_bounded
 from gasledger.operators.writes import conform, new_keys_only
 from gasledger.plans.balance import DAILY_BALANCE_SQL
+from gasledger.plans.inputs import utc
 from gasledger.session import materialise, scratch_dir
 from gasledger.sources import landed as src
 from gasledger.sources.runlog import CommittedRuns
@@ -351,3 +352,34 @@ def refresh_catalogue_stored(spark: SparkSession, folder: str) -> DataFrame:
     items, updates = src.catalogue(spark, folder), src.catalogue_updates(spark, folder)
     refresh_catalogue_job(spark, items, updates, store)
     return refresh_catalogue_job(spark, items, updates, store)
+
+
+#: Landing time that splits the stored log from the incoming batch.
+APPEND_CUT = utc(2026, 3, 20)
+
+
+def _stored_then_incoming(spark: SparkSession, folder: str, name: str):
+    cut = F.lit(APPEND_CUT)
+    store = _store(spark, name)
+    landed, items = src.landed_readings(spark, folder), src.catalogue(spark, folder)
+    refresh_observations_job(spark, landed.filter(F.col("fetched_at") < cut), items, store)
+    return store, landed.filter(F.col("fetched_at") >= cut), items
+
+
+def append_new_revisions_stored(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows the refresh appends for files landed after the cut to the log of earlier files;
+    the same batch is then replayed and must append nothing more."""
+    store, incoming, items = _stored_then_incoming(spark, folder, "append")
+    before = materialise(store.read(REVISION_LOG).select(*REVISION_KEY))
+    refresh_observations_job(spark, incoming, items, store)
+    replay = refresh_observations_job(spark, incoming, items, store)
+    if replay.filter(F.col("pubob_id").isNull() & (F.col("written") > 0)).count():
+        raise RuntimeError("replaying a landed batch appended revisions")
+    appended = new_keys_only(store.read(REVISION_LOG), before, REVISION_KEY)
+    return appended.select(*REVISION_KEY, *LOG_VALUE_COLUMNS)
+
+
+def write_stats_stored(spark: SparkSession, folder: str) -> DataFrame:
+    """Written and skipped line counts the refresh reports for files landed after the cut."""
+    store, incoming, items = _stored_then_incoming(spark, folder, "write-stats")
+    return refresh_observations_job(spark, incoming, items, store)
