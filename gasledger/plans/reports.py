@@ -36,7 +36,9 @@ class _Inputs:
 
     The latest rows (one per item and gas day) feed several branches of each
     report, so they are materialised once instead of being derived from the
-    landed lines again in every branch.
+    landed lines again in every branch. The breakdown, bounded by days times
+    components, is materialised too when a report uses it in more than one
+    branch (balance, split, summary, ranking, trend).
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -49,7 +51,7 @@ class _Inputs:
 
     def breakdown(self) -> DataFrame:
         if self._breakdown is None:
-            self._breakdown = bal.component_breakdown(self.latest, self.rules)
+            self._breakdown = materialise(bal.component_breakdown(self.latest, self.rules))
         return self._breakdown
 
     def balance(self) -> DataFrame:
