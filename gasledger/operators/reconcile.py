@@ -8,12 +8,16 @@ from pyspark.sql import DataFrame, functions as F
 from gasledger.operators.balance import MAX_BROADCAST_RULES, component_tiers
 from gasledger.operators.joins import broadcast_bounded
 from gasledger.operators.reports import MAX_BROADCAST_MEMBERS
-from gasledger.specs import EXPORTS_GROUP, EXPORTS_TOTAL_ITEM, LINEPACK_CLOSING_ITEM, LINEPACK_OPENING_ITEM
+from gasledger.specs import (EXPORTS_GROUP, EXPORTS_TOTAL_ITEM, LINEPACK_CLOSING_ITEM, LINEPACK_OPENING_ITEM,
+                             STORAGE_INJECTION_GROUP, STORAGE_INJECTION_TOTAL_ITEM)
 
 
-def export_sites_reconcile(latest: DataFrame, sites: DataFrame, total_item: str = EXPORTS_TOTAL_ITEM,
-                           group: str = EXPORTS_GROUP) -> DataFrame:
-    """Daily published export total against the sum of the export sites."""
+def sites_against_total(latest: DataFrame, sites: DataFrame, total_item: str, group: str) -> DataFrame:
+    """Daily published total of ``total_item`` against the sum of the ``group`` sites.
+
+    One row per gas day on which the total or any site has a latest row; a site
+    without a value counts 0, and ``sites_mcm`` is NULL on days without any site.
+    """
     site_ids = sites.filter(F.col("drill_group") == group).select("pubob_id").distinct()
     members = broadcast_bounded(site_ids.withColumn("_site", F.lit(True)), MAX_BROADCAST_MEMBERS)
     rows = latest.select("gas_day", "pubob_id", "value_mcm").join(members, "pubob_id", "left")
@@ -27,6 +31,20 @@ def export_sites_reconcile(latest: DataFrame, sites: DataFrame, total_item: str
             .withColumn("diff_mcm", F.col("total_mcm") - F.col("sites_mcm")))
 
 
+def export_sites_reconcile(latest: DataFrame, sites: DataFrame) -> DataFrame:
+    """Daily published interconnector export total against the sum of the export sites."""
+    return sites_against_total(latest, sites, EXPORTS_TOTAL_ITEM, EXPORTS_GROUP)
+
+
+def storage_injection_reconcile(latest: DataFrame, sites: DataFrame) -> DataFrame:
+    """Daily published storage injection total against the sum of the injection sites.
+
+    The balance takes storage injection from the published total alone; this check
+    shows the days on which the per-site figures disagree with it.
+    """
+    return sites_against_total(latest, sites, STORAGE_INJECTION_TOTAL_ITEM, STORAGE_INJECTION_GROUP)
+
+
 def reconcile_aggregate(latest: DataFrame, rules: DataFrame, tolerance_mcm: float = 0.5) -> DataFrame:
     """Each published aggregate against the plain sum of its fallback sites, on days with both."""
     with_sites = rules.filter(F.col("tier") == 2).select("component").distinct()

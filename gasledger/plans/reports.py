@@ -112,6 +112,12 @@ def export_sites_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     return rec.export_sites_reconcile(i.latest, i.sites)
 
 
+def storage_injection_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Storage injection sites against the published storage injection total, daily."""
+    i = _Inputs(spark, folder)
+    return rec.storage_injection_reconcile(i.latest, i.sites)
+
+
 def reconcile_aggregate(spark: SparkSession, folder: str) -> DataFrame:
     """Published aggregates against their fallback sites within 0.5 mcm."""
     i = _Inputs(spark, folder)
@@ -234,13 +240,19 @@ DRILLDOWN_SQL = _with(
     "CAST(row_number() OVER (PARTITION BY l.gas_day, m.drill_group ORDER BY round_even(l.value_mcm, 4) DESC, "
     "m.label NULLS FIRST, m.pubob_id) AS INTEGER) AS rank FROM latest l JOIN members m ON l.pubob_id = m.pubob_id "
     "WHERE l.value_mcm IS NOT NULL AND l.value_mcm <> 0", DRILLDOWN_MEMBERS_CTES)
-EXPORT_SITES_RECONCILE_SQL = _with(
-    "SELECT gas_day, max(value_mcm) FILTER (WHERE pubob_id = 'PUBOBJ1020') AS total_mcm, "
-    "CASE WHEN count(*) FILTER (WHERE site) > 0 THEN sum(coalesce(value_mcm, 0)) FILTER (WHERE site) END AS sites_mcm, "
-    "max(value_mcm) FILTER (WHERE pubob_id = 'PUBOBJ1020') - CASE WHEN count(*) FILTER (WHERE site) > 0 "
-    "THEN sum(coalesce(value_mcm, 0)) FILTER (WHERE site) END AS diff_mcm "
-    "FROM (SELECT *, pubob_id IN (SELECT pubob_id FROM drilldown_sites WHERE drill_group = 'Interconnector exports') "
-    "AS site FROM latest) WHERE site OR pubob_id = 'PUBOBJ1020' GROUP BY gas_day")
+
+
+def _sites_against_total_sql(total_item: str, group: str) -> str:
+    total = f"max(value_mcm) FILTER (WHERE pubob_id = '{total_item}')"
+    sites = "CASE WHEN count(*) FILTER (WHERE site) > 0 THEN sum(coalesce(value_mcm, 0)) FILTER (WHERE site) END"
+    return _with(
+        f"SELECT gas_day, {total} AS total_mcm, {sites} AS sites_mcm, {total} - {sites} AS diff_mcm "
+        f"FROM (SELECT *, pubob_id IN (SELECT pubob_id FROM drilldown_sites WHERE drill_group = '{group}') "
+        f"AS site FROM latest) WHERE site OR pubob_id = '{total_item}' GROUP BY gas_day")
+
+
+EXPORT_SITES_RECONCILE_SQL = _sites_against_total_sql("PUBOBJ1020", "Interconnector exports")
+STORAGE_INJECTION_RECONCILE_SQL = _sites_against_total_sql("PUBOBJ1016", "Storage injection")
 RECONCILE_AGGREGATE_SQL = _with(
     "SELECT l.gas_day, r.component, sum(coalesce(l.value_mcm, 0)) FILTER (WHERE r.tier = 1) AS aggregate_mcm, "
     "sum(coalesce(l.value_mcm, 0)) FILTER (WHERE r.tier = 2) AS sites_mcm, "

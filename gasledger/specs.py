@@ -126,10 +126,12 @@ NORWAY_LABEL = "Norway (Langeled)"
 OTHER_ENTRY_GROUP = "Other entry sites"
 STORAGE_WITHDRAWAL_GROUP = "Storage withdrawal"
 EXPORTS_GROUP = "Interconnector exports"
+STORAGE_INJECTION_GROUP = "Storage injection"
 POWER_GROUP = "Power generation"
 ZONE_DEMAND_GROUP = "Residential/commercial"
 NORWAY_ITEM = "PUBOB452"
 EXPORTS_TOTAL_ITEM = "PUBOBJ1020"
+STORAGE_INJECTION_TOTAL_ITEM = "PUBOBJ1016"
 LINEPACK_OPENING_ITEM = "PUBOB693"
 LINEPACK_CLOSING_ITEM = "PUBOB694"
 

@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from gasledger.operators import balance as bal
+from gasledger.operators import reconcile as rec
 from gasledger.operators import reports as rep
 from gasledger.operators import revisions as rev
 from gasledger.operators import writes
@@ -107,6 +108,20 @@ def test_drilldown_drops_null_and_zero_keeps_negative(spark):
     assert got == [("C", 0.0, 1), ("D", -1.0, 2)]
 
 
+def test_sites_against_total_counts_missing_site_values_as_zero(spark):
+    d3 = dt.date(2026, 3, 3)
+    # D1: total and two sites, one of them NULL; D2: total only; D3: a site only, with the
+    # total NULL. "X" is no member, and its day gets no row.
+    latest = spark.createDataFrame([(D1, "T", T1, None, 10.0), (D1, "S1", T1, None, 4.0), (D1, "S2", T1, None, None),
+                                    (D2, "T", T1, None, 5.0), (d3, "T", T1, None, None), (d3, "S1", T1, None, 2.5),
+                                    (dt.date(2026, 3, 4), "X", T1, None, 1.0)], LOG_SCHEMA)
+    sites = spark.createDataFrame([("G", "S1", None), ("G", "S2", None), ("G", "S2", None), ("H", "X", None)],
+                                  "drill_group string, pubob_id string, label string")
+    got = {r.gas_day: (r.total_mcm, r.sites_mcm, r.diff_mcm)
+           for r in rec.sites_against_total(latest, sites, "T", "G").collect()}
+    assert got == {D1: (10.0, 4.0, 6.0), D2: (5.0, None, None), d3: (None, 2.5, None)}
+
+
 def test_default_day_without_complete_day(spark):
     balance = spark.createDataFrame([(D1, False), (D2, False)], "gas_day date, complete boolean")
     row = rep.default_day(balance).collect()[0]
