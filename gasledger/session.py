@@ -15,8 +15,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job relies on: instants are UTC, AQE re-plans joins and
-#: splits skewed partitions at run time, and nothing starts a web server.
+#: splits skewed partitions at run time, checkpoint files a session wrote are
+#: deleted once no DataFrame refers to them, and nothing starts a web server.
 DEFAULT_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
