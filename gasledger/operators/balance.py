@@ -24,6 +24,20 @@ BREAKDOWN_COLUMNS = ["gas_day", "component", "side", "volume_mcm"]
 MAX_BROADCAST_RULES = 100_000
 
 
+def ordered_sum(values: Column) -> Column:
+    """Sum of the non-NULL ``values`` of a group added in ascending order; NULL when there are none.
+
+    A plain double ``sum`` adds in whatever order rows reach the aggregate, so
+    its last bits, and a status right at a threshold, can change with the
+    cluster layout. Adding the sorted values gives one answer everywhere. Only
+    for groups bounded by configuration: a component's member items on one day,
+    or the components of one day.
+    """
+    collected = F.array_sort(F.collect_list(values))
+    return F.when(F.size(collected) > 0,
+                  F.aggregate(collected, F.lit(0.0).cast("double"), lambda acc, x: acc + x))
+
+
 def _member_rows(latest: DataFrame, rules: DataFrame) -> DataFrame:
     r = rules.select("component", "side", "mode", "tier", "pubob_id")
     return latest.select("gas_day", "pubob_id", "value_mcm").join(
@@ -53,9 +67,9 @@ def component_tiers(latest: DataFrame, rules: DataFrame, mode: str | None = None
     return (rows.groupBy("gas_day", "component")
             .agg(F.max("side").alias("side"),
                  F.count_if(t1).alias("t1_rows"),
-                 F.sum(F.when(t1, _contribution(m, v))).alias("t1_volume"),
+                 ordered_sum(F.when(t1, _contribution(m, v))).alias("t1_volume"),
                  F.count_if(t2).alias("t2_rows"),
-                 F.sum(F.when(t2, F.coalesce(v, F.lit(0.0)))).alias("t2_volume")))
+                 ordered_sum(F.when(t2, F.coalesce(v, F.lit(0.0)))).alias("t2_volume")))
 
 
 def component_volumes(latest: DataFrame, rules: DataFrame, mode: str) -> DataFrame:
@@ -102,9 +116,9 @@ def component_breakdown(latest: DataFrame, rules: DataFrame) -> DataFrame:
 def side_totals(breakdown: DataFrame) -> DataFrame:
     """Total supply and demand per gas day; a side without rows is 0.0."""
     side = F.col("side")
-    return (breakdown.groupBy("gas_day")
-            .agg(F.coalesce(F.sum(F.when(side == "supply", F.col("volume_mcm"))), F.lit(0.0)).alias("total_supply"),
-                 F.coalesce(F.sum(F.when(side == "demand", F.col("volume_mcm"))), F.lit(0.0)).alias("total_demand")))
+    supply = F.coalesce(ordered_sum(F.when(side == "supply", F.col("volume_mcm"))), F.lit(0.0))
+    demand = F.coalesce(ordered_sum(F.when(side == "demand", F.col("volume_mcm"))), F.lit(0.0))
+    return breakdown.groupBy("gas_day").agg(supply.alias("total_supply"), demand.alias("total_demand"))
 
 
 def over_all_days(agg: Column) -> Column:
@@ -143,8 +157,8 @@ def daily_balance(breakdown: DataFrame, threshold: float = STATUS_THRESHOLD_MCM,
                   totals_suffix: str = "") -> DataFrame:
     """Supply minus demand per gas day, with status and completeness, in one aggregation."""
     side = F.col("side")
-    supply = F.coalesce(F.sum(F.when(side == "supply", F.col("volume_mcm"))), F.lit(0.0))
-    demand = F.coalesce(F.sum(F.when(side == "demand", F.col("volume_mcm"))), F.lit(0.0))
+    supply = F.coalesce(ordered_sum(F.when(side == "supply", F.col("volume_mcm"))), F.lit(0.0))
+    demand = F.coalesce(ordered_sum(F.when(side == "demand", F.col("volume_mcm"))), F.lit(0.0))
     s, d = f"total_supply{totals_suffix}", f"total_demand{totals_suffix}"
     return (_per_day(breakdown, supply.alias(s), demand.alias(d))
             .withColumn("balance_mcm", F.col(s) - F.col(d))

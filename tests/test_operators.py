@@ -108,6 +108,28 @@ def test_drilldown_drops_null_and_zero_keeps_negative(spark):
     assert got == [("C", 0.0, 1), ("D", -1.0, 2)]
 
 
+def test_balance_sums_do_not_depend_on_row_order(spark):
+    # Double addition is not associative: 0.1 + 0.2 + 0.3 differs in the last bit from
+    # 0.3 + 0.2 + 0.1. Every arrangement of the rows must give the same bits.
+    values = [0.3, 1e-17, 0.1, 0.2, -0.05, 1e16, -1e16]
+    rules = spark.createDataFrame([("C", "supply", "sum", 1, f"I{n}") for n in range(len(values))]
+                                  + [("D", "demand", "sum", 1, "J")], RULES_SCHEMA)
+    results = set()
+    for order in (values, values[::-1], sorted(values), values[3:] + values[:3]):
+        rows = [(D1, f"I{values.index(v)}", T1, None, v) for v in order] + [(D1, "J", T1, None, 0.55)]
+        for parts in (1, 3, 7):
+            latest = spark.createDataFrame(rows, LOG_SCHEMA).repartition(parts)
+            breakdown = bal.component_breakdown(latest, rules)
+            day = bal.daily_balance(breakdown).collect()[0]
+            volume = breakdown.filter("component = 'C'").collect()[0].volume_mcm
+            results.add((volume, day.total_supply, day.balance_mcm))
+    assert len(results) == 1
+    expected = 0.0
+    for v in sorted(values):
+        expected += v
+    assert results.pop()[0] == expected
+
+
 def test_sites_against_total_counts_missing_site_values_as_zero(spark):
     d3 = dt.date(2026, 3, 3)
     # D1: total and two sites, one of them NULL; D2: total only; D3: a site only, with the
