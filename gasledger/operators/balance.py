@@ -14,7 +14,7 @@ any of them has a row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, WindowSpec, functions as F
 
 from gasledger.operators.joins import broadcast_bounded
 from gasledger.specs import STATUS_THRESHOLD_MCM
@@ -24,16 +24,18 @@ BREAKDOWN_COLUMNS = ["gas_day", "component", "side", "volume_mcm"]
 MAX_BROADCAST_RULES = 100_000
 
 
-def ordered_sum(values: Column) -> Column:
+def ordered_sum(values: Column, over: WindowSpec | None = None) -> Column:
     """Sum of the non-NULL ``values`` of a group added in ascending order; NULL when there are none.
 
     A plain double ``sum`` adds in whatever order rows reach the aggregate, so
     its last bits, and a status right at a threshold, can change with the
     cluster layout. Adding the sorted values gives one answer everywhere. Only
     for groups bounded by configuration: a component's member items on one day,
-    or the components of one day.
+    the components of one day, or a site list's items on one day. With ``over``
+    it is a window aggregate.
     """
-    collected = F.array_sort(F.collect_list(values))
+    listed = F.collect_list(values)
+    collected = F.array_sort(listed if over is None else listed.over(over))
     return F.when(F.size(collected) > 0,
                   F.aggregate(collected, F.lit(0.0).cast("double"), lambda acc, x: acc + x))
 
@@ -200,6 +202,6 @@ def rolling_balance(balance: DataFrame, days: int = 7) -> DataFrame:
 
 def component_share(breakdown: DataFrame) -> DataFrame:
     """Each component's share of its side's total on its gas day (NULL when the side totals 0)."""
-    side_total = F.sum("volume_mcm").over(Window.partitionBy("gas_day", "side"))
+    side_total = ordered_sum(F.col("volume_mcm"), Window.partitionBy("gas_day", "side"))
     return breakdown.select("gas_day", "component", "side", "volume_mcm",
                             F.when(side_total != 0, F.col("volume_mcm") / side_total).alias("share"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from gasledger.operators.balance import MAX_BROADCAST_RULES, component_tiers
+from gasledger.operators.balance import MAX_BROADCAST_RULES, component_tiers, ordered_sum
 from gasledger.operators.joins import broadcast_bounded
 from gasledger.operators.reports import MAX_BROADCAST_MEMBERS
 from gasledger.specs import (EXPORTS_GROUP, EXPORTS_TOTAL_ITEM, LINEPACK_CLOSING_ITEM, LINEPACK_OPENING_ITEM,
@@ -26,7 +26,7 @@ def sites_against_total(latest: DataFrame, sites: DataFrame, total_item: str, gr
     return (rows.filter(is_total | is_site)
             .groupBy("gas_day")
             .agg(F.max(F.when(is_total, F.col("value_mcm"))).alias("total_mcm"),
-                 F.when(F.count_if(is_site) > 0, F.sum(F.when(is_site, F.coalesce("value_mcm", F.lit(0.0)))))
+                 F.when(F.count_if(is_site) > 0, ordered_sum(F.when(is_site, F.coalesce("value_mcm", F.lit(0.0)))))
                  .alias("sites_mcm"))
             .withColumn("diff_mcm", F.col("total_mcm") - F.col("sites_mcm")))
 
