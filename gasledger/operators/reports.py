@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from gasledger.operators.balance import over_all_days
+from gasledger.operators.balance import ordered_sum, over_all_days
 from gasledger.operators.joins import broadcast_bounded
 from gasledger.specs import (NORWAY_ITEM, NORWAY_LABEL, OTHER_ENTRY_GROUP, SUBTERMINAL_COMPONENT, UKCS_GROUP)
 
@@ -35,7 +35,7 @@ def split_residual(breakdown: DataFrame, latest: DataFrame, sites: DataFrame) ->
     """Replace each day's subterminal row by UKCS production, Norway and the clamped residual."""
     ukcs_ids = sites.filter(F.col("drill_group") == UKCS_GROUP).select("pubob_id").distinct()
     ukcs = (latest.join(broadcast_bounded(ukcs_ids, MAX_BROADCAST_MEMBERS), "pubob_id", "left_semi")
-            .groupBy("gas_day").agg(F.sum(F.coalesce("value_mcm", F.lit(0.0))).alias("_u")))
+            .groupBy("gas_day").agg(ordered_sum(F.coalesce("value_mcm", F.lit(0.0))).alias("_u")))
     norway = (latest.filter(F.col("pubob_id") == NORWAY_ITEM)
               .groupBy("gas_day").agg(F.sum(F.coalesce("value_mcm", F.lit(0.0))).alias("_n")))
     parent = breakdown.filter(F.col("component") == SUBTERMINAL_COMPONENT)
