@@ -1,4 +1,4 @@
-"""Connected components of a graph given as pairs, by hooking to smaller labels and pointer jumping."""
+"""Connected components of a graph given as pairs, by contraction."""
 
 from __future__ import annotations
 
@@ -10,19 +10,24 @@ from gasledger.session import materialise
 def components(edges: DataFrame) -> DataFrame:
     """node and label (the smallest node it is connected with) for each node of ``edges`` (a, b).
 
-    Each round takes the smallest label among a node and its neighbours, then follows the label's
-    own label, so rounds grow with the logarithm of a component's width on most graphs. A node's
-    neighbours are combined before the shuffle, however many they are.
+    Each round hooks every node to its smallest neighbour if that is smaller, follows these
+    pointers to their ends, and replaces the nodes of the remaining pairs by them. Pairs within a tree
+    vanish, so each round works on far fewer; neighbours are combined before the shuffle.
     """
-    both = materialise(edges.select("a", "b").union(edges.select("b", "a")).where("a <> b").distinct())
-    labels = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("label")).select("node", F.least("node", "label").alias("label"))
-    labels = materialise(labels)
-    while True:
-        near = both.join(labels, F.col("b") == F.col("node")).groupBy("a").agg(F.min("label").alias("near"))
-        hooked = labels.join(near, F.col("node") == F.col("a")).select("node", F.col("label").alias("old"), F.least("label", "near").alias("label"))
-        jump = labels.select(F.col("node").alias("label"), F.col("label").alias("next"))
-        after = materialise(hooked.join(jump, "label", "left").select("node", "old", F.least("label", "next").alias("label")))
-        changed = after.filter("old <> label").limit(1).count()
-        labels = after.select("node", "label")
-        if not changed:
-            return labels
+    left = materialise(edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b").distinct())
+    labels = materialise(left.select(F.col("a").alias("node")).union(left.select("b")).distinct().withColumn("label", F.col("node")))
+    while left.limit(1).count():
+        # a is the smaller end: a node's smaller neighbours are the a of pairs in which it is b.
+        ends = left.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("to"))
+        while True:
+            ends = materialise(ends)
+            further = ends.select(F.col("node").alias("to"), F.col("to").alias("next"))
+            if not ends.join(further, "to", "left_semi").limit(1).count():
+                break
+            ends = ends.join(further, "to", "left").select("node", F.coalesce("next", "to").alias("to"))
+        for end in ("a", "b"):
+            left = (left.join(ends, F.col(end) == F.col("node"), "left").withColumn(end, F.coalesce("to", end)).select("a", "b"))
+        left = materialise(left.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        labels = materialise(labels.join(ends.withColumnRenamed("node", "label"), "label", "left")
+                             .select("node", F.coalesce("to", "label").alias("label")))
+    return labels

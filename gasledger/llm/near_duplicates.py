@@ -7,9 +7,10 @@ tokens found there lead to the next nodes. Similar classes pick equal tokens and
 Nodes of few classes are compared exhaustively, larger ones branch again; nodes that stay large at
 the last level hold nearly equal texts and are compared in chunks that differ from tree to tree.
 
-Comparing is done on sketches first. Of the similar pairs in a node, those of several edge-disjoint
-spanning forests are kept, most similar first. They connect what all pairs would connect, and a
-node of three classes or fewer keeps every pair. Each kept pair is confirmed on the full sets.
+Comparing is done on sketches first, then on the full sets. A first pass confirms, of the similar
+pairs in each node, those of several edge-disjoint spanning forests, most similar first. They connect
+nearly all that is to be connected without listing all pairs of a large group. A second pass confirms
+every similar pair whose ends are still apart.
 """
 
 from __future__ import annotations
@@ -30,13 +31,15 @@ from gasledger.session import materialise
 SHINGLE_WORDS = 5
 #: Percent of the union that two linked sets share at least.
 SIMILARITY = 75
-SKETCH = 64
+#: Minwise tokens: the first TOKENS of them choose paths, one byte of each of SKETCH is compared.
+TOKENS = 64
+SKETCH = 128
 TREES = 16
 LEVELS = 6
 SMALL_NODE = 64
 FORESTS = 3
-#: Pairs whose sketches agree less are not compared in full: 4.6 standard deviations below SIMILARITY.
-SKETCH_AGREEMENT = 0.5
+#: Pairs whose sketches agree less aren't compared in full: 3.4 standard deviations below SIMILARITY.
+SKETCH_AGREEMENT = 0.62
 MAX_BROADCAST_KEYS = 2_000_000
 
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -77,30 +80,33 @@ def sketch(found: np.ndarray) -> np.ndarray:
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, sets, sketches = [], [], []
+        sizes, sets, tokens, sketches = [], [], [], []
         for text in batch.column(batch.num_columns - 1):
             found = shingles(text.as_py())
             sizes.append(len(found))
             sets.append(int.from_bytes(hashlib.blake2b(found.tobytes(), digest_size=8).digest(), "little", signed=True) if len(found) else None)
-            sketches.append(sketch(_mixed(found)).tobytes() if len(found) else None)
+            low = sketch(_mixed(found)) if len(found) else None
+            tokens.append(None if low is None else low[:TOKENS].tobytes())
+            sketches.append(None if low is None else low.astype(np.uint8).tobytes())
         yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()),
-                                          pa.array(sketches, pa.binary())], names=[*batch.schema.names[:-1], "n_shingles", "class", "sketch"])
+                                          pa.array(tokens, pa.binary()), pa.array(sketches, pa.binary())],
+                                         names=[*batch.schema.names[:-1], "n_shingles", "class", "tokens", "sketch"])
 
 
 def paths(classes: DataFrame) -> DataFrame:
-    """node and class for every small node of every tree, from ``classes`` (class, sketch)."""
-    token = lambda at: F.substring("sketch", at * 4 + 1, F.lit(4))
-    branch = lambda node, k: F.pmod(F.xxhash64(node, F.lit(k)), F.lit(SKETCH)).cast("int")
+    """node and class for every small node of every tree, from ``classes`` (class, tokens)."""
+    token = lambda at: F.substring("tokens", at * 4 + 1, F.lit(4))
+    branch = lambda node, k: F.pmod(F.xxhash64(node, F.lit(k)), F.lit(TOKENS)).cast("int")
 
     def descend(rows: DataFrame) -> DataFrame:
-        """Children of (node, class, sketch): one position, and a second one for every third node."""
+        """Children of (node, class, tokens): one position, and a second one for every third node."""
         at = F.array(branch("node", 1), F.when(F.pmod(F.xxhash64("node"), F.lit(3)) == 0, branch("node", 2)))
         return (rows.withColumn("_at", F.explode(F.array_compact(F.array_distinct(at))))
                 .select(F.xxhash64("node", "_at", token(F.col("_at"))).alias("node"), "class"))
 
     # The trees' roots look at different positions, so no two trees begin alike.
-    roots = classes.select("class", "sketch", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("_tree"))
-    rows = roots.select(F.xxhash64("_tree", token(F.col("_tree") * (SKETCH // TREES))).alias("node"), "class")
+    roots = classes.select("class", "tokens", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("_tree"))
+    rows = roots.select(F.xxhash64("_tree", token(F.col("_tree") * (TOKENS // TREES))).alias("node"), "class")
     small = None
     for level in range(LEVELS):
         counts = rows.groupBy("node").count().filter("count > 1")
@@ -113,17 +119,22 @@ def paths(classes: DataFrame) -> DataFrame:
         if level == LEVELS - 1:
             chunk = F.pmod(F.xxhash64("class", "node"), F.ceil(F.col("count") / (SMALL_NODE // 2)))
             return small.unionByName(large.select(F.xxhash64("node", chunk).alias("node"), "class"))
-        rows = descend(large.join(classes, "class").select("node", "class", "sketch"))
+        rows = descend(large.join(classes, "class").select("node", "class", "tokens"))
     return small
 
 
-def forest_pairs(sketches: np.ndarray) -> list[tuple[int, int]]:
-    """Pairs of rows in FORESTS edge-disjoint spanning forests of the similar pairs, most similar first."""
-    n = len(sketches)
-    a, b = np.triu_indices(n, 1)
+def similar_pairs(sketches: np.ndarray, groups: np.ndarray) -> list[tuple[int, int]]:
+    """Similar pairs of rows in different groups, most similar first."""
+    a, b = np.triu_indices(len(sketches), 1)
+    apart = groups[a] != groups[b]
+    a, b = a[apart], b[apart]
     alike = (sketches[a] == sketches[b]).mean(axis=1)
     order = np.argsort(-alike, kind="stable")
-    left = [(int(a[i]), int(b[i])) for i in order[: int((alike >= SKETCH_AGREEMENT).sum())]]
+    return [(int(a[i]), int(b[i])) for i in order[: int((alike >= SKETCH_AGREEMENT).sum())]]
+
+
+def forests(left: list[tuple[int, int]], n: int) -> list[tuple[int, int]]:
+    """The pairs of FORESTS edge-disjoint spanning forests of a graph of ``n`` nodes, first pairs first."""
     if n <= FORESTS:
         return left
     kept: list[tuple[int, int]] = []
@@ -144,21 +155,20 @@ def forest_pairs(sketches: np.ndarray) -> list[tuple[int, int]]:
     return kept
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Similar pairs (a, b) within the nodes of rows (node, class, sketch) that come sorted by node."""
-    held = None
-    seen: set[tuple[int, int]] = set()
+def _comparer(all_pairs: bool):
+    """Similar pairs (a, b) within the nodes of rows (node, class, sketch, group) that come sorted by node."""
 
-    def pairs(table: pa.Table, upto: int) -> pa.RecordBatch:
-        nodes, classes = table["node"].to_numpy()[:upto], table["class"].to_numpy()[:upto]
-        data = np.frombuffer(b"".join(table["sketch"].slice(0, upto).to_pylist()), dtype=np.int32).reshape(-1, SKETCH)
+    def pairs(table: pa.Table, seen: set[tuple[int, int]]) -> pa.RecordBatch:
+        nodes, classes, groups = (table[c].to_numpy() for c in ("node", "class", "group"))
+        data = np.frombuffer(b"".join(table["sketch"].to_pylist()), dtype=np.uint8).reshape(-1, SKETCH)
         cuts = [0, *(np.flatnonzero(nodes[1:] != nodes[:-1]) + 1), len(nodes)]
         out = []
         for i, j in zip(cuts[:-1], cuts[1:], strict=True):
             if j - i == 2:  # most nodes
-                found = [(0, 1)] if (data[i] == data[i + 1]).mean() >= SKETCH_AGREEMENT else []
+                found = [(0, 1)] if groups[i] != groups[i + 1] and (data[i] == data[i + 1]).mean() >= SKETCH_AGREEMENT else []
             else:
-                found = forest_pairs(data[i:j]) if j > i + 1 else []
+                found = similar_pairs(data[i:j], groups[i:j])
+                found = found if all_pairs else forests(found, j - i)
             for x, y in found:
                 pair = (int(min(classes[i + x], classes[i + y])), int(max(classes[i + x], classes[i + y])))
                 if pair not in seen:
@@ -168,15 +178,21 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = np.array(out, dtype=np.int64).reshape(-1, 2)
         return pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], names=["a", "b"])
 
-    for batch in batches:
-        table = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
-        nodes = table["node"].to_numpy()
-        upto = int(np.flatnonzero(nodes == nodes[-1])[0]) if len(nodes) else 0
-        held = table.slice(upto)
-        if upto:
-            yield pairs(table, upto)
-    if held is not None and held.num_rows:
-        yield pairs(held, held.num_rows)
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, seen = None, set()
+        for batch in batches:
+            if batch.num_rows:
+                table = pa.Table.from_batches([batch])
+                table = table if held is None else pa.concat_tables([held, table])
+                nodes = table["node"].to_numpy()
+                whole = int(np.flatnonzero(nodes == nodes[-1])[0])  # the last node may go on in the next batch
+                held = table.slice(whole)
+                if whole:
+                    yield pairs(table.slice(0, whole), seen)
+        if held is not None:
+            yield pairs(held, seen)
+
+    return compare
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,25 +217,40 @@ def find(docs: DataFrame) -> DataFrame:
     own without a group) and kept. Rows with one doc_id and other texts are documents of their own.
     """
     described = materialise(docs.select("doc_id", row_key(F.col("doc_id"), F.col("text")).alias("row_key"), "text").mapInArrow(
-        _describe, f"doc_id {dict(docs.dtypes)['doc_id']}, row_key long, n_shingles long, class long, sketch binary"))
+        _describe, f"doc_id {dict(docs.dtypes)['doc_id']}, row_key long, n_shingles long, class long, tokens binary, sketch binary"))
     classes = materialise(described.filter("class is not null").groupBy("class").agg(
-        F.min("doc_id").alias("first_id"), F.min("row_key").alias("row_key"), F.first("sketch").alias("sketch")))
-    nodes = paths(classes.select("class", "sketch"))
-    similar = (nodes.join(classes.select("class", "sketch"), "class").select("node", "class", "sketch")
-               .repartition("node").sortWithinPartitions("node").mapInArrow(_compare, "a long, b long").distinct())
-    similar = materialise(similar)
+        F.min("doc_id").alias("first_id"), F.min("row_key").alias("row_key"), F.first("tokens").alias("tokens"), F.first("sketch").alias("sketch")))
+    nodes = paths(classes.select("class", "tokens"))
+    members = nodes.join(classes.select("class", "sketch"), "class")
+
+    def compare(rows: DataFrame, all_pairs: bool) -> DataFrame:
+        return (rows.select("node", "class", "sketch", "group").repartition("node").sortWithinPartitions("node")
+                .mapInArrow(_comparer(all_pairs), "a long, b long").distinct())
+
+    similar = materialise(compare(members.withColumn("group", F.col("class")), False))
     wanted = (similar.select(F.col("a").alias("class")).union(similar.select("b")).distinct()
               .join(classes.select("class", "row_key"), "class"))
     texts = (docs.select(row_key(F.col("doc_id"), F.col("text")).alias("row_key"), "text")
              .join(broadcast_bounded(materialise(wanted), MAX_BROADCAST_KEYS), "row_key").dropDuplicates(["class"]).select("class", "text"))
     texts = materialise(texts)
-    pairs = (similar.join(texts.select(F.col("class").alias("b"), F.col("text").alias("text_b")), "b")
-             .join(texts.select(F.col("class").alias("a"), F.col("text").alias("text_a")), "a").select("a", "b", "text_a", "text_b"))
-    links = materialise(pairs.mapInArrow(_confirm, "a long, b long"))
-    labels = components(links).withColumnRenamed("node", "class")
+
+    def confirm(pairs: DataFrame) -> DataFrame:
+        both = (pairs.join(texts.select(F.col("class").alias("b"), F.col("text").alias("text_b")), "b")
+                .join(texts.select(F.col("class").alias("a"), F.col("text").alias("text_a")), "a"))
+        return materialise(both.select("a", "b", "text_a", "text_b").mapInArrow(_confirm, "a long, b long"))
+
+    links = confirm(similar)
+    labels = components(links)
+    # Only classes with a similar one can gain a link; the rest of the nodes' members is left out.
+    some = members.join(texts.select("class"), "class").join(labels.withColumnRenamed("node", "class"), "class", "left")
+    apart = compare(some.withColumn("group", F.coalesce("label", "class")), True).join(similar, ["a", "b"], "left_anti")
+    more = confirm(apart)
+    if more.limit(1).count():
+        labels = components(labels.select(F.col("node").alias("a"), F.col("label").alias("b")).union(more))
+    labels = labels.withColumnRenamed("node", "class")
     grouped = classes.select("class", "first_id").join(labels, "class", "left").withColumn("group", F.coalesce("label", "class"))
     smallest = grouped.filter("label is not null").groupBy("group").agg(F.min("first_id").alias("low"))
     of_class = grouped.join(smallest, "group", "left").select("class", "group", F.coalesce("low", "first_id").alias("low"))
     own = F.coalesce("low", "doc_id")
-    return described.drop("sketch").join(of_class, "class", "left").select(
+    return described.drop("tokens", "sketch").join(of_class, "class", "left").select(
         "doc_id", "row_key", "n_shingles", "group", own.alias("component_id"), F.col("doc_id").eqNullSafe(own).alias("kept"))
