@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from gasledger.llm.texts import row_key
 from gasledger.operators.joins import broadcast_bounded
+from gasledger.session import materialise
 
 MAX_BROADCAST_CANDIDATES = 1_000_000
 
@@ -115,7 +116,7 @@ def scan(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     indexed = [rule.kind for rule in rules if trigram_query(rule.pattern)]
     found = docs
     if indexed:
-        some = broadcast_bounded(candidates(docs, rules), MAX_BROADCAST_CANDIDATES)
+        some = broadcast_bounded(materialise(candidates(docs, rules)), MAX_BROADCAST_CANDIDATES)
         found = docs.join(some, "_key", "left")
     none = F.array().cast("array<string>")
     searched = {rule.kind: F.array_contains("_kinds", rule.kind) if rule.kind in indexed else F.lit(True) for rule in rules}
