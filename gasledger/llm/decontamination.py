@@ -43,7 +43,7 @@ def _terms(docs: DataFrame) -> DataFrame:
     lead = (F.get("_words", F.lit(0)) == "").cast("int")
     some = split.select("doc_id", "_key", lead.alias("_lead"), F.size("_words").alias("_size"), F.posexplode("_words").alias("_at", "term"))
     return some.select("doc_id", "_key", (F.col("_at") - F.col("_lead")).alias("place"), "term",
-                       F.when(F.col("_at") == F.col("_size") - 1, F.col("_at") - F.col("_lead") + (F.col("term") != "").cast("int"))
+                       F.when(F.col("_at") == F.col("_size") - 1, F.greatest(F.col("_at") - F.col("_lead") + (F.col("term") != "").cast("int"), F.lit(0)))
                        .alias("n_words"))
 
 
