@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-DAY_FIRST_DATE = r"^(\d{2})/(\d{2})/(\d{4})$"
-DAY_FIRST_TIME = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})(?::(\d{2}))?$"
+DAY_FIRST_DATE = r"^(\d{2})/(\d{2})/(\d{4})\z"
+DAY_FIRST_TIME = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})(?::([0-5]\d))?\z"
 #: A plain decimal or scientific number with optional sign and surrounding white space.
 PLAIN_NUMBER = r"^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\s*$"
 

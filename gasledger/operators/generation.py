@@ -11,10 +11,14 @@ that combines map-side instead of replaying documents one by one.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from gasledger.functions.gasday import gas_day_of_instant, local_day_half_hours
 from gasledger.functions.parsing import iso_date, iso_instant, json_number
+from gasledger.operators.writes import new_keys_only
 from gasledger.specs import GAS_FIRED_FUELS, GENERATION, GENERATION_KEY
 
 RECORD_SCHEMA = ("array<struct<settlementDate:string, settlementPeriod:string, fuelType:string, "
@@ -27,7 +31,7 @@ STORED_COLUMNS = ["settlement_date", "settlement_period", "fuel_type", "generati
 
 
 def _records(body: Column) -> Column:
-    bare = F.ltrim(body).startswith("[")
+    bare = F.ltrim(body, F.lit(" \t\r\n")).startswith("[")
     return F.when(bare, F.from_json(body, RECORD_SCHEMA)).otherwise(F.from_json(body, ENVELOPE_SCHEMA).data)
 
 
@@ -69,11 +73,12 @@ def upsert_readings(stored: DataFrame, incoming: DataFrame, now: Column | None =
     incoming row gets ``updated_at = now``.
     """
     now = now if now is not None else F.current_timestamp()
-    first_seen = stored.select(*GENERATION_KEY, F.col("ingested_at").alias("_first"))
-    fresh = (incoming.select(*STORED_COLUMNS).join(first_seen, GENERATION_KEY, "left")
-             .withColumn("ingested_at", F.coalesce(F.col("_first"), now)).withColumn("updated_at", now)
-             .drop("_first"))
-    kept = stored.join(incoming.select(*GENERATION_KEY), GENERATION_KEY, "left_anti")
+    # Keys match NULL-safely: a record without a period or fuel replaces itself on a rerun.
+    first_seen = stored.select(*[F.col(k).alias(f"_{k}") for k in GENERATION_KEY], F.col("ingested_at").alias("_first"))
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in GENERATION_KEY])
+    fresh = (incoming.select(*STORED_COLUMNS).join(first_seen, same, "left")
+             .withColumn("ingested_at", F.coalesce(F.col("_first"), now)).withColumn("updated_at", now))
+    kept = new_keys_only(stored, incoming, GENERATION_KEY)
     return kept.select(*GENERATION.columns).unionByName(fresh.select(*GENERATION.columns))
 
 

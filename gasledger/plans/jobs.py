@@ -255,7 +255,10 @@ class IncrementalRefresh:
         for run_days in runs[: max_runs if max_runs is not None else len(runs)]:
             day = utc_date("fetched_at")
             files = pending.filter((day >= F.lit(run_days[0])) & (day <= F.lit(run_days[-1])))
-            if self.apply(files, items, run_days[-1].isoformat(), before_commit, now) is not None:
+            # What is pending follows from the recorded file ids. The number keeps the run apart from
+            # earlier ones of the same landing day, so files that land later that day get a run too.
+            name = f"{run_days[-1].isoformat()}-{len(self.runs.committed_names()):08d}"
+            if self.apply(files, items, name, before_commit, now) is not None:
                 done += 1
         return done
 

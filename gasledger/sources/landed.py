@@ -25,24 +25,11 @@ def catalogue_updates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def landed_readings(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_landed(spark, folder, "gas_readings_landed"))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the session's cores when its scan yields fewer splits.
-
-    A landed table held in one large row group scans as a single task, and every
-    narrow step before the first shuffle (parsing above all) would run there.
-    Large inputs already scan as many splits, so for them this is a no-op.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    return read_landed(spark, folder, "gas_readings_landed")
 
 
 def generation_docs(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_landed(spark, folder, "generation_docs"))
+    return read_landed(spark, folder, "generation_docs")
 
 
 def drilldown_sites(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,6 +45,7 @@ def balance_rules(spark: SparkSession, folder: str) -> DataFrame:
 def validate_rules(rules: DataFrame) -> DataFrame:
     """Deduplicate rules by (component, pubob_id) and raise on a mode outside the known set."""
     allowed = F.col("mode").isin(*COMPONENT_MODES)
-    checked = F.when(allowed, F.col("mode")).otherwise(
+    # The check guards the component, which every plan reads; the mode column may be pruned.
+    checked = F.when(allowed, F.col("component")).otherwise(
         F.raise_error(F.concat(F.lit("unknown component mode: "), F.coalesce(F.col("mode"), F.lit("NULL")))))
-    return rules.dropDuplicates(["component", "pubob_id"]).withColumn("mode", checked.cast("string"))
+    return rules.dropDuplicates(["component", "pubob_id"]).withColumn("component", checked.cast("string"))

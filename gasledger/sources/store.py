@@ -10,6 +10,8 @@ Paths may be on any Hadoop-compatible file system.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gasledger.specs import STORED_TABLES, TableSpec
@@ -35,11 +37,18 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small file; creation fails if it exists, so a marker is written once."""
+    """Create a small file whole: it is written under a hidden name and then renamed.
+
+    A marker is written once; an existing one is an error. A stop before the rename leaves no marker.
+    """
     fs, p = _fs_path(spark, path)
-    out = fs.create(p, False)
+    _, hidden = _fs_path(spark, f"{path.rsplit('/', 1)[0]}/.{uuid.uuid4().hex}")
+    out = fs.create(hidden, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
+    if fs.exists(p) or not fs.rename(hidden, p):
+        fs.delete(hidden, False)
+        raise FileExistsError(path)
 
 
 def read_marker(spark: SparkSession, path: str) -> str:

@@ -141,4 +141,4 @@ POWER_PREFIX = "nts_energy_offtaken_"
 POWER_SUFFIX = "_nts_power_station"
 POWER_PATTERN = r"(?i)nts_energy_offtaken.*power_station"
 POWER_EXCLUDE = r"(?i)meter"
-ZONE_DEMAND_PATTERN = r"^N?DM_[A-Z]{2}$"
+ZONE_DEMAND_PATTERN = r"^N?DM_[A-Z]{2}\z"
