@@ -8,8 +8,8 @@ Nodes of few classes are compared exhaustively, larger ones branch again; nodes
 the last level hold nearly equal texts and are compared in chunks that differ from tree to tree.
 
 Comparing is done on sketches first, then on the full sets. A first pass confirms, of the similar
-pairs in each node, those of several edge-disjoint spanning forests, most similar first. They connect
-nearly all that is to be connected without listing all pairs of a large group. A second pass confirms
+pairs in each node, those of a spanning forest, most similar first. They connect nearly all that is
+to be connected without listing all pairs of a large group. A second pass confirms
 every similar pair whose ends are still apart.
 """
 
@@ -37,7 +37,7 @@ SKETCH = 128
 TREES = 16
 LEVELS = 6
 SMALL_NODE = 64
-FORESTS = 3
+FORESTS = 1
 #: Pairs whose sketches agree less aren't compared in full: 3.4 standard deviations below SIMILARITY.
 SKETCH_AGREEMENT = 0.62
 MAX_BROADCAST_KEYS = 2_000_000
