@@ -1,8 +1,8 @@
 """Revision and landing analytics over the revision log and the landed lines.
 
 All of them are aggregations or windows partitioned by the figure or item, so
-they run in parallel across figures; global values (span of the log, newest
-day) enter as scalar subqueries rather than unpartitioned windows.
+they run in parallel across figures; the log's span and newest day are single values
+taken from the materialised table of one row per item.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from gasledger.functions.gasday import utc_date
 from gasledger.operators.revisions import first_per_key
+from gasledger.session import materialise
 from gasledger.specs import FIGURE_KEY, LANDING_ORDER, REVISION_KEY
 
 
@@ -61,23 +62,50 @@ def publication_lag(log: DataFrame, items: DataFrame) -> DataFrame:
 
 def stale_items(log: DataFrame, items: DataFrame) -> DataFrame:
     """Per item: last gas day with data and days behind the newest gas day of the whole log."""
-    last = log.groupBy("pubob_id").agg(F.max("gas_day").alias("last_gas_day"))
-    # One row per item here: the newest day is taken over that small table.
-    newest = F.max("last_gas_day").over(Window.partitionBy())
+    last = materialise(log.groupBy("pubob_id").agg(F.max("gas_day").alias("last_gas_day")))
+    newest = last.agg(F.max("last_gas_day")).first()[0]
     return (last.join(items.select("pubob_id", "frequency"), "pubob_id", "left")
-            .withColumn("days_behind", F.datediff(newest, F.col("last_gas_day")).cast("int"))
+            .withColumn("days_behind", F.datediff(F.lit(newest).cast("date"), F.col("last_gas_day")).cast("int"))
             .select("pubob_id", "frequency", "last_gas_day", "days_behind"))
 
 
 def missing_item_days(log: DataFrame) -> DataFrame:
     """(item, gas day) pairs inside the log's span on which a publishing item has no row."""
-    present = log.select("pubob_id", "gas_day").distinct()
-    # One row per item: the log's span is taken over that small table.
-    everyone = Window.partitionBy()
-    items = (present.groupBy("pubob_id").agg(F.min("gas_day").alias("_lo"), F.max("gas_day").alias("_hi"))
-             .select("pubob_id", F.min("_lo").over(everyone).alias("_lo"), F.max("_hi").over(everyone).alias("_hi")))
-    every_day = items.select("pubob_id", F.explode(F.sequence("_lo", "_hi")).alias("gas_day"))
-    return every_day.join(present, ["pubob_id", "gas_day"], "left_anti")
+    # An item's list of days is bounded by the calendar; only the missing ones become rows.
+    present = materialise(log.groupBy("pubob_id").agg(F.collect_set("gas_day").alias("_days")))
+    first, last = present.agg(F.min(F.array_min("_days")), F.max(F.array_max("_days"))).first()
+    span = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))
+    return present.select("pubob_id", F.explode(F.array_except(span, "_days")).alias("gas_day"))
+
+
+def publication_frequency_check(log: DataFrame, items: DataFrame) -> DataFrame:
+    """Per item, stored revisions per gas day against what its registered frequency leads one to expect.
+
+    ``Daily`` expects one, ``Cyclic every N minutes`` 1440 / N; other frequencies expect nothing (NULL).
+    """
+    minutes = F.regexp_extract("frequency", r"(?i)^\s*cyclic every (\d+) minutes\s*\z", 1).try_cast("double")
+    expected = F.when(F.col("frequency").rlike(r"(?i)^\s*daily\s*\z"), F.lit(1.0)).when(minutes > 0, 1440 / minutes)
+    return (log.groupBy("pubob_id").agg(F.count_distinct("gas_day").alias("gas_days"), F.count(F.lit(1)).alias("revisions"))
+            .join(items.select("pubob_id", "frequency"), "pubob_id", "left")
+            .withColumn("revisions_per_day", F.try_divide("revisions", "gas_days")).withColumn("expected_per_day", expected)
+            .select("pubob_id", "frequency", "gas_days", "revisions", "revisions_per_day", "expected_per_day",
+                    (F.col("revisions_per_day") / F.col("expected_per_day")).alias("ratio")))
+
+
+def upsert_run_stats(records: DataFrame, runs: DataFrame, key: list[str], stored: DataFrame | None = None) -> DataFrame:
+    """Per run (run_at), how many of its records had a new key and how many a stored one.
+
+    ``records`` has run_at and the key, ``runs`` every run_at, ``stored`` the keys known beforehand.
+    Repeated records count each time; NULL key parts equal NULL.
+    """
+    counts = records.groupBy(*key, "run_at").agg(F.count(F.lit(1)).alias("_n"))
+    new = F.min("run_at").over(Window.partitionBy(*key)) == F.col("run_at")
+    if stored is not None:
+        counts = counts.join(stored.select(*key).distinct().withColumn("_stored", F.lit(True)), key, "left")
+        new = new & F.col("_stored").isNull()
+    per_run = counts.withColumn("_new", new).groupBy("run_at").agg(
+        F.sum(F.when(F.col("_new"), F.col("_n"))).alias("written"), F.sum(F.when(~F.col("_new"), F.col("_n"))).alias("updated"))
+    return runs.select("run_at").distinct().join(per_run, "run_at", "left").fillna(0, ["written", "updated"])
 
 
 def top_revised_items(log: DataFrame, n: int = 20) -> DataFrame:

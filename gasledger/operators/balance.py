@@ -135,8 +135,9 @@ def over_all_days(agg: Column) -> Column:
 
 def _per_day(breakdown: DataFrame, *aggs: Column) -> DataFrame:
     return (breakdown.groupBy("gas_day")
-            .agg(F.collect_set("component").alias("_components"), *aggs)
-            .withColumn("_expected", F.size(F.array_distinct(F.flatten(over_all_days(F.collect_list("_components"))))))
+            .agg(F.array_sort(F.collect_set("component")).alias("_components"), *aggs)
+            # Most days have the same components, so the set of these lists stays short.
+            .withColumn("_expected", F.size(F.array_distinct(F.flatten(over_all_days(F.collect_set("_components"))))))
             .withColumn("_present", F.size("_components")))
 
 
@@ -200,6 +201,17 @@ def rolling_balance(balance: DataFrame, days: int = 7) -> DataFrame:
         F.sum("balance_mcm").over(w).alias("balance_mcm"))
 
 
+def storage_net_flow(latest: DataFrame, sites: DataFrame) -> DataFrame:
+    """Withdrawal, injection and their difference per gas day and storage site.
+
+    NULL values and directions without rows count 0; a site has a row on days on which one of its items has.
+    """
+    rows = latest.select("gas_day", "pubob_id", "value_mcm").join(broadcast_bounded(sites, MAX_BROADCAST_RULES), "pubob_id")
+    total = lambda direction: F.coalesce(ordered_sum(F.when(F.col("direction") == direction, F.col("value_mcm"))), F.lit(0.0))
+    return (rows.groupBy("gas_day", "site").agg(total("withdrawal").alias("withdrawal_mcm"), total("injection").alias("injection_mcm"))
+            .withColumn("net_mcm", F.col("withdrawal_mcm") - F.col("injection_mcm")))
+
+
 def component_share(breakdown: DataFrame) -> DataFrame:
     """Each component's share of its side's total on its gas day (NULL when the side totals 0)."""
     side_total = ordered_sum(F.col("volume_mcm"), Window.partitionBy("gas_day", "side"))

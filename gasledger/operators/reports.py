@@ -1,8 +1,8 @@
 """Report tables: drill-downs, the subterminal split, summaries, ranking and the
 nested per-day report document.
 
-Everything stays partitioned by gas day; the global values a report needs (the
-latest day, the default day) enter as one-row scalar subqueries.
+Everything stays partitioned by gas day; the values a report needs from all days (the latest day,
+the default day) come from the table of one row per gas day.
 """
 
 from __future__ import annotations
@@ -93,6 +93,16 @@ def balance_trend(balance: DataFrame) -> DataFrame:
     return balance.select("gas_day", F.bround("balance_mcm", 2).alias("balance_mcm"), "complete").orderBy("gas_day")
 
 
+def report_overview(balance: DataFrame) -> DataFrame:
+    """One row for the whole report: latest day, the day it opens on and the balance trend in day order."""
+    point = F.struct("gas_day", F.bround("balance_mcm", 2).alias("balance_mcm"), "complete")
+    latest_day = F.max("gas_day")
+    return (balance.agg(latest_day.alias("latest_day"),
+                        F.coalesce(F.max(F.when(F.col("complete"), F.col("gas_day"))), latest_day).alias("default_day"),
+                        F.sort_array(F.collect_list(point)).alias("trend"))
+            .filter(F.col("latest_day").isNotNull()))
+
+
 def report_documents(summary: DataFrame, ranked: DataFrame, drill: DataFrame, defaults: DataFrame,
                      trend: DataFrame) -> DataFrame:
     """One JSON report document per gas day.
@@ -108,12 +118,10 @@ def report_documents(summary: DataFrame, ranked: DataFrame, drill: DataFrame, de
                    .agg(F.sort_array(F.collect_list(F.struct("rank", "label", "pubob_id", "volume_mcm"))).alias("rows")))
     drill_maps = (group_lists.groupBy("gas_day")
                   .agg(F.map_from_entries(F.collect_list(F.struct("drill_group", "rows"))).alias("drilldown")))
-    docs = (summary.join(breakdown_lists, "gas_day", "left").join(drill_maps, "gas_day", "left")
-            .join(trend.select("gas_day", F.col("balance_mcm").alias("trend_balance_mcm")), "gas_day", "left")
-            .withColumn("report", F.struct(
-                over_all_days(F.max("gas_day")).alias("latest_day"),
-                F.coalesce(over_all_days(F.max(F.when(F.col("complete"), F.col("gas_day")))),
-                           over_all_days(F.max("gas_day"))).alias("default_day"))))
+    # The report's days are the same single row for every document.
+    report = defaults.select(F.struct("latest_day", "default_day").alias("report"))
+    docs = (summary.join(F.broadcast(report)).join(breakdown_lists, "gas_day", "left").join(drill_maps, "gas_day", "left")
+            .join(trend.select("gas_day", F.col("balance_mcm").alias("trend_balance_mcm")), "gas_day", "left"))
     body = F.struct(
         F.col("gas_day"), F.col("report.latest_day").alias("latest_gas_day"),
         F.col("report.default_day").alias("default_day"),

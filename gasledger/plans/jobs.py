@@ -8,6 +8,8 @@ under the session's checkpoint folder and return the stored result.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
@@ -20,11 +22,13 @@ from gasledger.operators import observations as obs
 from gasledger.operators.revisions import (LOG_VALUE_COLUMNS, first_landed, latest_landed, mark_latest,
                                            with_day_bounds)
 from gasledger.operators.joins import broadcast_bounded
-from gasledger.operators.writes import conform, new_keys_only
+from gasledger.operators.writes import conform, new_keys_only, replace_days
 from gasledger.plans.balance import DAILY_BALANCE_SQL
+from gasledger.plans.catalogue import REFRESH_CATALOGUE_SQL
 from gasledger.plans.inputs import utc
 from gasledger.session import materialise, scratch_dir
 from gasledger.sources import landed as src
+from gasledger.sources.csvfiles import landed_lines, read_table
 from gasledger.sources.runlog import CommittedRuns
 from gasledger.sources.store import TableStore, path_exists
 from gasledger.specs import (CATALOGUE, CATALOGUE_ATTRIBUTES, COMPONENT_BREAKDOWN, DAILY_BALANCE, GENERATION,
@@ -48,7 +52,7 @@ def active_usable_lines(landed: DataFrame, items: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ refreshes
 def refresh_observations_job(spark: SparkSession, landed: DataFrame, items: DataFrame, store: TableStore,
-                             now: Column | None = None) -> DataFrame:
+                             now: Column | None = None, quarantine: str = "quarantined_lines") -> DataFrame:
     """Append unseen revisions of landed files to the stored log and re-flag touched days.
 
     Only the stored partitions of the gas days the landing carries are read, and
@@ -57,7 +61,7 @@ def refresh_observations_job(spark: SparkSession, landed: DataFrame, items: Data
     item and in total. Re-running with the same files writes nothing new.
     """
     now = _now(now)
-    quarantine_path = f"{store.root}/quarantined_lines"
+    quarantine_path = f"{store.root}/{quarantine}"
     bad = obs.quarantined_lines(landed)
     if path_exists(spark, quarantine_path):
         seen = spark.read.parquet(quarantine_path).select("file_id").distinct()
@@ -132,13 +136,56 @@ def persist_balance_job(spark: SparkSession, latest: DataFrame, rules: DataFrame
     now = _now(now)
     breakdown = _materialise(spark, bal.component_breakdown(latest, rules)
                              .withColumn("ingested_at", now).withColumn("updated_at", now))
-    balance = (bal.daily_balance(breakdown, totals_suffix="_mcm")
-               .withColumn("ingested_at", now).withColumn("updated_at", now))
+    # A day is complete when it has every component of any day, stored ones included.
+    every_day = replace_days(store.read(COMPONENT_BREAKDOWN), breakdown)
+    balance = _materialise(spark, bal.daily_balance(every_day, totals_suffix="_mcm")
+                           .join(breakdown.select("gas_day").distinct(), "gas_day", "left_semi")
+                           .withColumn("ingested_at", now).withColumn("updated_at", now))
     store.replace_days(COMPONENT_BREAKDOWN, breakdown)
     store.replace_days(DAILY_BALANCE, balance)
     return store.read(DAILY_BALANCE)
 
 
+def daily_run_job(spark: SparkSession, items: DataFrame, updates: DataFrame, landed: DataFrame, docs: DataFrame,
+                  rules: DataFrame, store: TableStore, now: Column | None = None) -> DataFrame:
+    """The whole daily job: catalogue, observations, generation, component breakdown and daily balance.
+
+    The updated catalogue decides which items are collected and how their values convert. Unusable
+    files go to the quarantine table and the run continues. Returns one row per stored table: rows
+    new to it, rows whose key it had, and lines skipped as already stored. A rerun changes run times only.
+    """
+    stamp = now if now is not None else F.lit(dt.datetime.now(dt.timezone.utc))
+    current = (CATALOGUE, GENERATION, COMPONENT_BREAKDOWN, DAILY_BALANCE)
+    before = {spec.name: store.read(spec).count() for spec in current}
+    refresh_catalogue_job(spark, items, updates, store, stamp)
+    lines = refresh_observations_job(spark, landed, store.read(CATALOGUE), store, stamp).filter("pubob_id is null").first()
+    refresh_generation_job(spark, docs, store, stamp)
+    persist_balance_job(spark, store.read(REVISION_LOG).filter("is_latest"), rules, store, stamp)
+    report = [(REVISION_LOG.name, lines.written, 0, lines.duplicates_skipped)]
+    for spec in current:
+        rows, touched = store.read(spec).agg(F.count(F.lit(1)), F.count_if(F.col("updated_at") == stamp)).first()
+        written = rows - before[spec.name]
+        report.append((spec.name, written, touched - written, 0))
+    return spark.createDataFrame(report, "table_name string, written long, updated long, skipped long")
+
+
+def backfill_job(spark: SparkSession, files: DataFrame, items: DataFrame, store: TableStore,
+                 now: Column | None = None) -> DataFrame:
+    """Append the revisions of downloaded per-item CSV files that the stored log lacks.
+
+    Unusable files go to a quarantine table of their own. Returns the written and skipped counts of
+    :func:`refresh_observations_job`; a rerun adds nothing.
+    """
+    lines = materialise(landed_lines(files))
+    return refresh_observations_job(spark, lines, items, store, now, "quarantined_backfill_lines")
+
+
+def load_snapshot(spark: SparkSession, csv_root: str, store: TableStore) -> None:
+    """Load headed CSV copies of the stored tables, one folder or file a table, into ``store``."""
+    for spec in STORED_TABLES.values():
+        store.overwrite(spec, read_table(spark, spec, f"{csv_root}/{spec.name}"))
+
+
 # ------------------------------------------------------------------ maintenance
 def repair_units_job(spark: SparkSession, store: TableStore) -> DataFrame:
     """Recompute value_mcm of every stored revision from its own unit_raw and rewrite the log.
@@ -284,6 +331,26 @@ def persist_balance(spark: SparkSession, folder: str) -> DataFrame:
     return persist_balance_job(spark, latest, rules, store)
 
 
+def daily_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored daily balance after running the whole daily job over everything landed, twice."""
+    store = _store(spark, "daily-run")
+    tables = [read(spark, folder) for read in (src.catalogue, src.catalogue_updates, src.landed_readings, src.generation_docs,
+                                               src.balance_rules)]
+    daily_run_job(spark, *tables, store)
+    daily_run_job(spark, *tables, store)
+    return store.read(DAILY_BALANCE)
+
+
+def backfill_revision_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The revision log of the landed lines after loading the downloaded files of past months, twice."""
+    store = _store(spark, "backfill")
+    items, files = src.catalogue(spark, folder), src.item_files(spark, folder)
+    refresh_observations_job(spark, src.landed_readings(spark, folder), items, store)
+    backfill_job(spark, files, items, store)
+    backfill_job(spark, files, items, store)
+    return store.read(REVISION_LOG)
+
+
 def initialise_tables_query(spark: SparkSession, folder: str) -> DataFrame:
     """Initialise the stored tables, load the folder's catalogue, then initialise again.
 
@@ -341,6 +408,11 @@ PERSIST_BALANCE_SQL = DAILY_BALANCE_SQL.replace(
     "balance_mcm, status, complete FROM daily")
 
 
+#: Reference SQL (DuckDB): the daily balance when the updated catalogue takes the place of the first one.
+DAILY_RUN_SQL = PERSIST_BALANCE_SQL.replace("gas_items", "merged_items").replace(
+    "WITH ", f"WITH merged_items AS ({REFRESH_CATALOGUE_SQL}), ", 1)
+
+
 def refresh_generation_stored(spark: SparkSession, folder: str) -> DataFrame:
     """The stored generation table after running the refresh job twice over all landed documents."""
     store = _store(spark, "refresh-generation")

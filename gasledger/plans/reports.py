@@ -97,6 +97,11 @@ def balance_trend(spark: SparkSession, folder: str) -> DataFrame:
     return rep.balance_trend(_Inputs(spark, folder).balance())
 
 
+def report_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """The report's latest day, the day it opens on and the balance trend as one series."""
+    return rep.report_overview(_Inputs(spark, folder).balance())
+
+
 def report_documents(spark: SparkSession, folder: str) -> DataFrame:
     """One JSON report document per gas day."""
     i = _Inputs(spark, folder)
@@ -223,6 +228,10 @@ split AS (
 SPLIT_RESIDUAL_SQL = _with("SELECT * FROM split", _SPLIT_CTE)
 DEFAULT_DAY_SQL = _with("SELECT max(gas_day) AS latest_day, coalesce(max(gas_day) FILTER (WHERE complete), "
                         "max(gas_day)) AS default_day FROM daily HAVING max(gas_day) IS NOT NULL")
+REPORT_OVERVIEW_SQL = _with(
+    "SELECT max(gas_day) AS latest_day, coalesce(max(gas_day) FILTER (WHERE complete), max(gas_day)) AS default_day, "
+    "list({'gas_day': gas_day, 'balance_mcm': round_even(balance_mcm, 2), 'complete': complete} ORDER BY gas_day) AS trend "
+    "FROM daily HAVING max(gas_day) IS NOT NULL")
 DAY_SUMMARY_SQL = _with(
     "SELECT gas_day, round_even(total_supply, 3) AS total_supply_mcm, round_even(total_demand, 3) AS total_demand_mcm, "
     "round_even(balance_mcm, 3) AS balance_mcm, status, complete, "

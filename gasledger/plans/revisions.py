@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from gasledger.functions.gasday import gas_day_end, gas_day_start, hours_between
 from gasledger.operators import audit
 from gasledger.operators import observations as obs
+from gasledger.operators.generation import gas_fired, parse_generation_docs
 from gasledger.operators.revisions import LOG_VALUE_COLUMNS, first_landed, latest_landed, mark_latest
 from gasledger.operators.writes import conform, new_keys_only
 from gasledger.plans.jobs import refresh_observations_job
@@ -17,7 +18,7 @@ from gasledger.plans.inputs import REVISION_LOG_CTES, active_lines, latest, pars
 from gasledger.session import materialise, scratch_dir
 from gasledger.sources import landed as src
 from gasledger.sources.store import TableStore
-from gasledger.specs import REVISION_KEY, REVISION_LOG
+from gasledger.specs import GENERATION_KEY, REVISION_KEY, REVISION_LOG
 
 LOG_VIEW_COLUMNS = ["gas_day", "pubob_id", "value_raw", "unit_raw", "value_mcm", "applicable_at",
                     "generated_time", "quality_indicator", "is_latest"]
@@ -150,6 +151,22 @@ def stale_items(spark: SparkSession, folder: str) -> DataFrame:
     return audit.stale_items(revision_log(spark, folder), src.catalogue(spark, folder))
 
 
+def publication_frequency_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored revisions per gas day and item against the registered frequency."""
+    return audit.publication_frequency_check(revision_log(spark, folder), src.catalogue(spark, folder))
+
+
+def upsert_run_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """New and updated records of every landing run of the catalogue and of gas-fired generation."""
+    updates = src.catalogue_updates(spark, folder).withColumnRenamed("delivered_at", "run_at")
+    catalogue = audit.upsert_run_stats(updates, updates, ["pubob_id"], src.catalogue(spark, folder))
+    docs = src.generation_docs(spark, folder)
+    records = gas_fired(parse_generation_docs(docs)).withColumnRenamed("fetched_at", "run_at")
+    generation = audit.upsert_run_stats(records, docs.withColumnRenamed("fetched_at", "run_at"), GENERATION_KEY)
+    return (catalogue.withColumn("table_name", F.lit("catalogue")).unionByName(generation.withColumn("table_name", F.lit("generation")))
+            .select("table_name", "run_at", "written", "updated"))
+
+
 def top_revised_items(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty items with most stored revisions."""
     return audit.top_revised_items(revision_log(spark, folder))
@@ -275,6 +292,12 @@ MISSING_ITEM_DAYS_SQL = _with(
     "SELECT i.pubob_id, CAST(d.gas_day AS DATE) AS gas_day FROM (SELECT DISTINCT pubob_id FROM log) i, "
     "(SELECT unnest(generate_series(min(gas_day), max(gas_day), INTERVAL 1 DAY)) AS gas_day FROM log) d "
     "WHERE NOT EXISTS (SELECT 1 FROM log l WHERE l.pubob_id = i.pubob_id AND l.gas_day = CAST(d.gas_day AS DATE))")
+PUBLICATION_FREQUENCY_CHECK_SQL = _with(
+    "SELECT *, revisions / gas_days AS revisions_per_day, revisions / gas_days / expected_per_day AS ratio FROM ("
+    "SELECT l.pubob_id, g.frequency, count(DISTINCT l.gas_day) AS gas_days, count(*) AS revisions, "
+    "CASE WHEN lower(trim(g.frequency)) = 'daily' THEN 1.0 WHEN regexp_matches(g.frequency, '(?i)^\\s*cyclic every 0*[1-9]\\d* minutes\\s*$') "
+    "THEN 1440 / CAST(regexp_extract(g.frequency, '\\d+') AS DOUBLE) END AS expected_per_day "
+    "FROM log l LEFT JOIN gas_items g ON l.pubob_id = g.pubob_id GROUP BY l.pubob_id, g.frequency)")
 STALE_ITEMS_SQL = _with(
     "SELECT l.pubob_id, g.frequency, max(l.gas_day) AS last_gas_day, "
     "CAST((SELECT max(gas_day) FROM log) - max(l.gas_day) AS INTEGER) AS days_behind "

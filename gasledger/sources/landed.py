@@ -37,6 +37,16 @@ def drilldown_sites(spark: SparkSession, folder: str) -> DataFrame:
     return read_landed(spark, folder, "drilldown_sites").dropDuplicates(["drill_group", "pubob_id"])
 
 
+def storage_sites(spark: SparkSession, folder: str) -> DataFrame:
+    """Site and direction of each storage item."""
+    return read_landed(spark, folder, "storage_sites").distinct()
+
+
+def item_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Downloaded per-item CSV files as text."""
+    return read_landed(spark, folder, "gas_item_files")
+
+
 def balance_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Component rules, one row per (component, item); an unknown mode fails the job when read."""
     return validate_rules(read_landed(spark, folder, "balance_rules"))

@@ -50,6 +50,8 @@ LANDED_SCHEMAS = {
     "generation_docs": _schema(("doc_id", L), ("fetched_at", TS), ("body", S)),
     "balance_rules": _schema(("component", S), ("side", S), ("mode", S), ("tier", I), ("pubob_id", S)),
     "drilldown_sites": _schema(("drill_group", S), ("pubob_id", S), ("label", S)),
+    "storage_sites": _schema(("pubob_id", S), ("site", S), ("direction", S)),
+    "gas_item_files": _schema(("file_id", L), ("pubob_id", S), ("fetched_at", TS), ("body", S)),
 }
 
 # ---------------------------------------------------------------- stored tables

@@ -10,7 +10,7 @@ import pytest
 from gasledger.session import build_session, checkpoint_root
 
 GAS_TABLES = ["gas_items", "gas_item_updates", "gas_readings_landed", "generation_docs", "balance_rules",
-              "drilldown_sites"]
+              "drilldown_sites", "storage_sites"]
 
 
 def data_root() -> str:
@@ -47,6 +47,8 @@ def duck(folder: str):
 def _norm(v):
     if hasattr(v, "tzinfo") and v.tzinfo is not None:
         v = v.astimezone(__import__("datetime").timezone.utc).replace(tzinfo=None)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
