@@ -7,10 +7,11 @@ tokens found there lead to the next nodes. Similar classes pick equal tokens and
 Nodes of few classes are compared exhaustively, larger ones branch again; nodes that stay large at
 the last level hold nearly equal texts and are compared in chunks that differ from tree to tree.
 
-Comparing is done on sketches first, then on the full sets. A first pass confirms, of the similar
-pairs in each node, those of a spanning forest, most similar first. They connect nearly all that is
-to be connected without listing all pairs of a large group. A second pass confirms
-every similar pair whose ends are still apart.
+Comparing is done on sketches first, then on the full sets. Of the similar pairs in each node, those of
+a spanning forest are listed, most similar first: for a share of the nodes, then for the others, where
+only pairs not yet connected count. They connect nearly all that is to be connected without listing a
+large group's pairs again in each tree. Once these pairs are confirmed on the full sets, a last pass
+lists and confirms every similar pair whose ends are still apart.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ TREES = 16
 LEVELS = 6
 SMALL_NODE = 64
 FORESTS = 1
+#: One node in so many is compared first; the others skip what these connect.
+FIRST_NODES = 4
 #: Pairs whose sketches agree less aren't compared in full: 3.4 standard deviations below SIMILARITY.
 SKETCH_AGREEMENT = 0.62
 MAX_BROADCAST_KEYS = 2_000_000
@@ -227,7 +230,11 @@ def find(docs: DataFrame) -> DataFrame:
         return (rows.select("node", "class", "sketch", "group").repartition("node").sortWithinPartitions("node")
                 .mapInArrow(_comparer(all_pairs), "a long, b long").distinct())
 
-    similar = materialise(compare(members.withColumn("group", F.col("class")), False))
+    early = F.pmod("node", F.lit(FIRST_NODES)) == 0
+    similar = materialise(compare(members.filter(early).withColumn("group", F.col("class")), False))
+    together = components(similar).select(F.col("node").alias("class"), F.col("label").alias("group"))
+    others = members.filter(~early).join(together, "class", "left").withColumn("group", F.coalesce("group", "class"))
+    similar = materialise(similar.union(compare(others, False)))
     wanted = (similar.select(F.col("a").alias("class")).union(similar.select("b")).distinct()
               .join(classes.select("class", "row_key"), "class"))
     texts = (docs.select(row_key(F.col("doc_id"), F.col("text")).alias("row_key"), "text")
