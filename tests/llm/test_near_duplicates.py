@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+import pytest
+
 from gasledger.llm import near_duplicates
 from gasledger.llm.components import components
 
@@ -26,12 +28,13 @@ def labels(nodes, links):
     return found
 
 
-def test_components_agree_with_plain_propagation(spark):
+@pytest.mark.parametrize("in_task", [0, 100, 1_000_000])
+def test_components_agree_with_plain_propagation(spark, in_task):
     draw = random.Random(3)
     links = [(i, i + 1) for i in range(40)] + [(draw.randrange(100, 400), draw.randrange(100, 400)) for _ in range(150)]
     links += [(500, n) for n in range(501, 540)] + [(7, 7)]
     nodes = {n for a, b in links for n in (a, b) if a != b}
-    got = dict(map(tuple, components(spark.createDataFrame(links, "a long, b long")).collect()))
+    got = dict(map(tuple, components(spark.createDataFrame(links, "a long, b long"), in_task).collect()))
     assert got == labels(nodes, links)
 
 
