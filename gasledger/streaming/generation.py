@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gasledger.operators import generation as gen
-from gasledger.sources.runlog import CommittedRuns
+from gasledger.sources.runlog import CommittedRuns, stream_id
 from gasledger.specs import GENERATION, LANDED_SCHEMAS
 
 
@@ -25,9 +25,9 @@ class GenerationSink:
             return self.spark.createDataFrame([], GENERATION.schema)
         return snapshot.select(*GENERATION.columns)
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        name = f"{batch_id:012d}"
-        if self.runs.is_committed(name):
+    def __call__(self, batch: DataFrame, batch_id: str) -> None:
+        name = self.runs.next_name(batch_id)
+        if name is None:
             return
         incoming = gen.current_readings(gen.gas_fired(gen.parse_generation_docs(batch)))
         merged = gen.upsert_readings(self.current(), incoming, F.current_timestamp())
@@ -40,6 +40,7 @@ def start(spark: SparkSession, landing_glob: str, sink: GenerationSink, checkpoi
           files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
     stream = (spark.readStream.schema(LANDED_SCHEMAS["generation_docs"])
               .option("maxFilesPerTrigger", files_per_batch).parquet(landing_glob))
-    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    name = stream_id(spark, checkpoint)
+    writer = stream.writeStream.foreachBatch(lambda batch, number: sink(batch, f"{name}-{number}")).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

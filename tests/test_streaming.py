@@ -54,3 +54,17 @@ def test_stream_generation_current(spark, folder):
     cols = ["settlement_date", "settlement_period", "fuel_type", "generation_mw", "publish_time", "gas_day"]
     expected = generation.refresh_generation(spark, folder).select(*cols)
     assert_same_rows(sink.current().select(*cols), [tuple(r) for r in expected.collect()])
+
+
+def test_new_checkpoint_over_an_old_sink_loses_no_batch(spark, folder):
+    docs = src.read_landed(spark, folder, "generation_docs")
+    sink = gen_stream.GenerationSink(spark, scratch_dir(spark, "test-gen-again"))
+    middle = docs.approxQuantile("doc_id", [0.5], 0.0)[0]
+    for number, part in enumerate((docs.filter(docs.doc_id < middle), docs.filter(docs.doc_id >= middle))):
+        landing = scratch_dir(spark, "test-landing")
+        part.coalesce(1).write.parquet(f"{landing}/{number}")
+        gen_stream.start(spark, f"{landing}/*", sink, scratch_dir(spark, "test-checkpoint")).awaitTermination()
+    assert len(sink.runs.committed_names()) == 2
+    keys = ["settlement_date", "settlement_period", "fuel_type"]
+    wanted = generation.refresh_generation(spark, folder).select(*keys)
+    assert_same_rows(sink.current().select(*keys), [tuple(r) for r in wanted.collect()])
