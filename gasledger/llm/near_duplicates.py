@@ -4,20 +4,22 @@ A document's set holds its distinct word shingles. Documents with equal sets for
 classes are compared. In each of several independent trees a class descends from the root along
 chosen tokens: the path so far picks one or two positions of the class's minwise sketch, and the
 tokens found there lead to the next nodes. Similar classes pick equal tokens and stay together.
-Nodes of few classes are compared exhaustively, larger ones branch again; nodes that stay large at
-the last level hold nearly equal texts and are compared in chunks that differ from tree to tree.
+Nodes of few classes are compared exhaustively, larger ones branch again. A large node that hardly
+shrinks any more holds texts with much in common, which no token tells apart: it is crowded. Chunks of it
+are compared first, then all of it, block against block.
 
 Comparing is done on sketches first, then on the full sets. Of the similar pairs in each node, those of
 a spanning forest are listed, most similar first: for a share of the nodes, then for the others, where
 only pairs not yet connected count. They connect nearly all that is to be connected without listing a
 large group's pairs again in each tree. Once these pairs are confirmed on the full sets, a last pass
-lists and confirms every similar pair whose ends are still apart.
+lists and confirms every similar pair whose ends are still apart. In crowded nodes such pairs can be
+nearly all, so there the full sets themselves are compared and only links are listed.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +38,12 @@ SIMILARITY = 75
 TOKENS = 64
 SKETCH = 128
 TREES = 16
-LEVELS = 6
 SMALL_NODE = 64
+#: A large node with more than this share of its parent's classes is crowded: branching on would save few comparisons.
+CROWDED = 0.8
+#: Classes in a block of a crowded node, and shingles that two blocks are compared by at a time.
+BLOCK = 512
+BLOCK_SHINGLES = 4096
 FORESTS = 1
 #: One node in so many is compared first; the others skip what these connect.
 FIRST_NODES = 4
@@ -96,34 +102,51 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=[*batch.schema.names[:-1], "n_shingles", "class", "tokens", "sketch"])
 
 
-def paths(classes: DataFrame) -> DataFrame:
-    """node and class for every small node of every tree, from ``classes`` (class, tokens)."""
+def paths(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """node, class and count (the node's classes) for the small and for the crowded nodes of every tree, from ``classes`` (class, tokens)."""
     token = lambda at: F.substring("tokens", at * 4 + 1, F.lit(4))
-    branch = lambda node, k: F.pmod(F.xxhash64(node, F.lit(k)), F.lit(TOKENS)).cast("int")
+    bit = lambda at: F.call_function("shiftleft", F.lit(1).cast("long"), at)
 
     def descend(rows: DataFrame) -> DataFrame:
-        """Children of (node, class, tokens): one position, and a second one for every third node."""
-        at = F.array(branch("node", 1), F.when(F.pmod(F.xxhash64("node"), F.lit(3)) == 0, branch("node", 2)))
-        return (rows.withColumn("_at", F.explode(F.array_compact(F.array_distinct(at))))
-                .select(F.xxhash64("node", "_at", token(F.col("_at"))).alias("node"), "class"))
+        """Children of (node, class, tokens, used, above): one position not used so far, and a second one for every third node."""
+        free = F.filter(F.sequence(F.lit(0), F.lit(TOKENS - 1)), lambda at: F.col("used").bitwiseAND(bit(at)) == 0)
+        branch = lambda k: F.get("_free", F.pmod(F.xxhash64("node", F.lit(k)), F.size("_free")).cast("int"))
+        at = F.array(branch(1), F.when(F.pmod(F.xxhash64("node"), F.lit(3)) == 0, branch(2)))
+        return (rows.withColumn("_free", free).withColumn("_at", F.explode(F.array_compact(F.array_distinct(at))))
+                .select(F.xxhash64("node", "_at", token(F.col("_at"))).alias("node"), "class",
+                        F.col("used").bitwiseOR(bit(F.col("_at"))).alias("used"), "above"))
 
     # The trees' roots look at different positions, so no two trees begin alike.
     roots = classes.select("class", "tokens", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("_tree"))
-    rows = roots.select(F.xxhash64("_tree", token(F.col("_tree") * (TOKENS // TREES))).alias("node"), "class")
-    small = None
-    for level in range(LEVELS):
+    first = F.col("_tree") * (TOKENS // TREES)
+    rows = roots.select(F.xxhash64("_tree", token(first)).alias("node"), "class", bit(first).alias("used"), F.lit(None).cast("long").alias("above"))
+    small = crowded = None
+    while True:
         counts = rows.groupBy("node").count().filter("count > 1")
         rows = materialise(rows.join(counts, "node"))
-        few = rows.filter(F.col("count") <= SMALL_NODE).select("node", "class")
-        small = few if small is None else small.unionByName(few)
-        large = rows.filter(F.col("count") > SMALL_NODE)
+        full = (F.col("count") > SMALL_NODE) & (F.coalesce(F.col("count") > CROWDED * F.col("above"), F.lit(False)) | (F.col("used") == -1))
+        few, many = (rows.filter(kind).select("node", "class", "count") for kind in (F.col("count") <= SMALL_NODE, full))
+        small, crowded = (few, many) if small is None else (small.unionByName(few), crowded.unionByName(many))
+        large = rows.filter((F.col("count") > SMALL_NODE) & ~full)
         if not large.limit(1).count():
-            return small
-        if level == LEVELS - 1:
-            chunk = F.pmod(F.xxhash64("class", "node"), F.ceil(F.col("count") / (SMALL_NODE // 2)))
-            return small.unionByName(large.select(F.xxhash64("node", chunk).alias("node"), "class"))
-        rows = descend(large.join(classes, "class").select("node", "class", "tokens"))
-    return small
+            return small, crowded
+        rows = descend(large.select("node", "class", "used", F.col("count").alias("above")).join(classes, "class"))
+
+
+def block_pairs(crowded: DataFrame) -> DataFrame:
+    """node (one for each two blocks to compare), class, group and block, from crowded nodes' (node, class, group).
+
+    A node's largest group has blocks of its own, which aren't compared with each other.
+    """
+    sizes = (crowded.groupBy("node", "group").count().groupBy("node")
+             .agg(F.max_by("group", "count").alias("_main"), F.max("count").alias("_most"), F.sum("count").alias("_all")).filter("_all > _most")
+             .select("node", "_main", F.ceil(F.col("_most") / BLOCK).alias("_own"), F.ceil((F.col("_all") - F.col("_most")) / BLOCK).alias("_others")))
+    main, place = F.col("group") == F.col("_main"), F.xxhash64("class", "node")
+    block = F.when(main, F.pmod(place, F.col("_own"))).otherwise(F.col("_own") + F.pmod(place, F.col("_others")))
+    partners = F.sequence(F.when(main, F.col("_own")).otherwise(F.lit(0).cast("long")), F.col("_own") + F.col("_others") - 1)
+    return (crowded.join(broadcast_bounded(materialise(sizes), MAX_BROADCAST_KEYS), "node")
+            .select("node", "class", "group", block.alias("block"), F.explode(partners).alias("_with"))
+            .select(F.xxhash64("node", F.least("block", "_with"), F.greatest("block", "_with")).alias("node"), "class", "group", "block"))
 
 
 def similar_pairs(sketches: np.ndarray, groups: np.ndarray) -> list[tuple[int, int]]:
@@ -158,31 +181,42 @@ def forests(left: list[tuple[int, int]], n: int) -> list[tuple[int, int]]:
     return kept
 
 
-def _comparer(all_pairs: bool):
-    """Similar pairs (a, b) within the nodes of rows (node, class, sketch, group) that come sorted by node."""
-
-    def pairs(table: pa.Table, seen: set[tuple[int, int]]) -> pa.RecordBatch:
-        nodes, classes, groups = (table[c].to_numpy() for c in ("node", "class", "group"))
-        data = np.frombuffer(b"".join(table["sketch"].to_pylist()), dtype=np.uint8).reshape(-1, SKETCH)
-        cuts = [0, *(np.flatnonzero(nodes[1:] != nodes[:-1]) + 1), len(nodes)]
-        out = []
-        for i, j in zip(cuts[:-1], cuts[1:], strict=True):
-            if j - i == 2:  # most nodes
-                found = [(0, 1)] if groups[i] != groups[i + 1] and (data[i] == data[i + 1]).mean() >= SKETCH_AGREEMENT else []
-            else:
-                found = similar_pairs(data[i:j], groups[i:j])
-                found = found if all_pairs else forests(found, j - i)
-            for x, y in found:
-                pair = (int(min(classes[i + x], classes[i + y])), int(max(classes[i + x], classes[i + y])))
-                if pair not in seen:
-                    out.append(pair)
-                    if len(seen) < 1_000_000:  # repeats beyond are dropped after the shuffle
-                        seen.add(pair)
-        both = np.array(out, dtype=np.int64).reshape(-1, 2)
-        return pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], names=["a", "b"])
+def shared_shingles(one: list[np.ndarray], other: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each set of ``one`` shares with each of ``other``."""
+    sides = [(np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(x) for x in sets])) for sets in (one, other)]
+    common = np.intersect1d(sides[0][0], sides[1][0])
+    if one is other:  # a shingle of a single set is shared with none
+        found, times = np.unique(sides[0][0], return_counts=True)
+        common = found[times > 1]
+    both = np.zeros((len(one), len(other)), dtype=np.int64)
+    for k in range(0, len(common), BLOCK_SHINGLES):
+        some, has = common[k : k + BLOCK_SHINGLES], []
+        for found, rows in sides:
+            at = np.minimum(np.searchsorted(some, found), len(some) - 1)
+            there = some[at] == found
+            has.append(np.zeros((rows[-1] + 1, len(some)), dtype=np.float32))
+            has[-1][rows[there], at[there]] = 1
+        both += (has[0] @ has[1].T).astype(np.int64)
+    return both
+
+
+def linked_pairs(sets: list[np.ndarray], groups: np.ndarray, blocks: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs of rows in different groups whose full sets are similar enough: between two blocks, or within a single one."""
+    one, other = np.flatnonzero(blocks == blocks.min()), np.flatnonzero(blocks == blocks.max())
+    left = [sets[i] for i in one]
+    right = left if blocks.min() == blocks.max() else [sets[i] for i in other]
+    both = shared_shingles(left, right)
+    sizes = np.array([len(x) for x in sets])
+    linked = 100 * both >= SIMILARITY * (sizes[one][:, None] + sizes[other][None, :] - both)
+    a, b = np.nonzero(linked & (groups[one][:, None] != groups[other][None, :]))
+    return [(int(x), int(y)) for x, y in zip(one[a], other[b], strict=True) if left is not right or x < y]
+
+
+def _by_node(pairs: Callable[[pa.Table], pa.RecordBatch]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Apply ``pairs`` to whole nodes of rows that come sorted by node."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, seen = None, set()
+        held = None
         for batch in batches:
             if batch.num_rows:
                 table = pa.Table.from_batches([batch])
@@ -191,13 +225,68 @@ def _comparer(all_pairs: bool):
                 whole = int(np.flatnonzero(nodes == nodes[-1])[0])  # the last node may go on in the next batch
                 held = table.slice(whole)
                 if whole:
-                    yield pairs(table.slice(0, whole), seen)
+                    yield pairs(table.slice(0, whole))
         if held is not None:
-            yield pairs(held, seen)
+            yield pairs(held)
+
+    return compare
+
+
+def _cuts(nodes: np.ndarray) -> Iterator[tuple[int, int]]:
+    cuts = [0, *(np.flatnonzero(nodes[1:] != nodes[:-1]) + 1), len(nodes)]
+    return zip(cuts[:-1], cuts[1:], strict=True)
+
+
+def _batch(out: list[tuple[int, int]]) -> pa.RecordBatch:
+    both = np.array(out, dtype=np.int64).reshape(-1, 2)
+    return pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], names=["a", "b"])
+
+
+def _comparer(all_pairs: bool):
+    """Similar pairs (a, b) within the nodes of rows (node, class, sketch, group) that come sorted by node."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[tuple[int, int]] = set()
+
+        def pairs(table: pa.Table) -> pa.RecordBatch:
+            nodes, classes, groups = (table[c].to_numpy() for c in ("node", "class", "group"))
+            data = np.frombuffer(b"".join(table["sketch"].to_pylist()), dtype=np.uint8).reshape(-1, SKETCH)
+            out = []
+            for i, j in _cuts(nodes):
+                if j - i == 2:  # most nodes
+                    found = [(0, 1)] if groups[i] != groups[i + 1] and (data[i] == data[i + 1]).mean() >= SKETCH_AGREEMENT else []
+                else:
+                    found = similar_pairs(data[i:j], groups[i:j])
+                    found = found if all_pairs else forests(found, j - i)
+                for x, y in found:
+                    pair = (int(min(classes[i + x], classes[i + y])), int(max(classes[i + x], classes[i + y])))
+                    if pair not in seen:
+                        out.append(pair)
+                        if len(seen) < 1_000_000:  # repeats beyond are dropped after the shuffle
+                            seen.add(pair)
+            return _batch(out)
+
+        return _by_node(pairs)(batches)
 
     return compare
 
 
+def _link_blocks(table: pa.Table) -> pa.RecordBatch:
+    """Links (a, b) that connect what is linked within the nodes of rows (node, class, group, block, shingles)."""
+    nodes, classes, groups, blocks = (table[c].to_numpy() for c in ("node", "class", "group", "block"))
+    out = []
+    for i, j in _cuts(nodes):
+        sets = [np.frombuffer(x, dtype=np.uint64) for x in table["shingles"].slice(i, j - i).to_pylist()]
+        out += [(int(classes[i + x]), int(classes[i + y])) for x, y in forests(linked_pairs(sets, groups[i:j], blocks[i:j]), j - i)]
+    return _batch(out)
+
+
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = pa.array([shingles(text.as_py()).tobytes() for text in batch.column(1)], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column(0), found], names=["class", "shingles"])
+
+
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pairs of rows (a, b, text_a, text_b) whose full sets are similar enough."""
     last: tuple[int | None, np.ndarray | None] = (None, None)
@@ -223,8 +312,11 @@ def find(docs: DataFrame) -> DataFrame:
         _describe, f"doc_id {dict(docs.dtypes)['doc_id']}, row_key long, n_shingles long, class long, tokens binary, sketch binary"))
     classes = materialise(described.filter("class is not null").groupBy("class").agg(
         F.min("doc_id").alias("first_id"), F.min("row_key").alias("row_key"), F.first("tokens").alias("tokens"), F.first("sketch").alias("sketch")))
-    nodes = paths(classes.select("class", "tokens"))
-    members = nodes.join(classes.select("class", "sketch"), "class")
+    small, crowded = paths(classes.select("class", "tokens"))
+    chunk = F.pmod(F.xxhash64("class", "node"), F.ceil(F.col("count") / (SMALL_NODE // 2)))
+    chunks = crowded.select(F.xxhash64("node", chunk).alias("node"), "class")
+    sketches = classes.select("class", "sketch")
+    members = small.select("node", "class").unionByName(chunks).join(sketches, "class")
 
     def compare(rows: DataFrame, all_pairs: bool) -> DataFrame:
         return (rows.select("node", "class", "sketch", "group").repartition("node").sortWithinPartitions("node")
@@ -235,11 +327,13 @@ def find(docs: DataFrame) -> DataFrame:
     together = components(similar).select(F.col("node").alias("class"), F.col("label").alias("group"))
     others = members.filter(~early).join(together, "class", "left").withColumn("group", F.coalesce("group", "class"))
     similar = materialise(similar.union(compare(others, False)))
-    wanted = (similar.select(F.col("a").alias("class")).union(similar.select("b")).distinct()
-              .join(classes.select("class", "row_key"), "class"))
-    texts = (docs.select(row_key(F.col("doc_id"), F.col("text")).alias("row_key"), "text")
-             .join(broadcast_bounded(materialise(wanted), MAX_BROADCAST_KEYS), "row_key").dropDuplicates(["class"]).select("class", "text"))
-    texts = materialise(texts)
+
+    def texts_of(some: DataFrame) -> DataFrame:
+        wanted = broadcast_bounded(materialise(some.distinct().join(classes.select("class", "row_key"), "class")), MAX_BROADCAST_KEYS)
+        return (docs.select(row_key(F.col("doc_id"), F.col("text")).alias("row_key"), "text")
+                .join(wanted, "row_key").dropDuplicates(["class"]).select("class", "text"))
+
+    texts = materialise(texts_of(similar.select(F.col("a").alias("class")).union(similar.select("b"))))
 
     def confirm(pairs: DataFrame) -> DataFrame:
         both = (pairs.join(texts.select(F.col("class").alias("b"), F.col("text").alias("text_b")), "b")
@@ -248,12 +342,21 @@ def find(docs: DataFrame) -> DataFrame:
 
     links = confirm(similar)
     labels = components(links)
-    # Only classes with a similar one can gain a link; the rest of the nodes' members is left out.
-    some = members.join(texts.select("class"), "class").join(labels.withColumnRenamed("node", "class"), "class", "left")
-    apart = compare(some.withColumn("group", F.coalesce("label", "class")), True).join(similar, ["a", "b"], "left_anti")
-    more = confirm(apart)
-    if more.limit(1).count():
-        labels = components(labels.select(F.col("node").alias("a"), F.col("label").alias("b")).union(more))
+
+    def in_groups(rows: DataFrame) -> DataFrame:
+        return rows.join(labels.withColumnRenamed("node", "class"), "class", "left").withColumn("group", F.coalesce("label", "class"))
+
+    def connect(more: DataFrame) -> DataFrame:
+        return components(labels.select(F.col("node").alias("a"), F.col("label").alias("b")).union(more)) if more.limit(1).count() else labels
+
+    # In small nodes, only classes with a similar one can gain a link; the rest of the members is left out.
+    some = small.join(texts.select("class"), "class").join(sketches, "class")
+    labels = connect(confirm(compare(in_groups(some), True).join(similar, ["a", "b"], "left_anti")))
+    if crowded.limit(1).count():
+        blocks = materialise(block_pairs(materialise(in_groups(crowded).select("node", "class", "group"))))
+        sets = texts_of(blocks.select("class")).mapInArrow(_sets, "class long, shingles binary")
+        labels = connect(materialise(blocks.join(sets, "class").repartition("node").sortWithinPartitions("node")
+                                     .mapInArrow(_by_node(_link_blocks), "a long, b long")))
     labels = labels.withColumnRenamed("node", "class")
     grouped = classes.select("class", "first_id").join(labels, "class", "left").withColumn("group", F.coalesce("label", "class"))
     smallest = grouped.filter("label is not null").groupBy("group").agg(F.min("first_id").alias("low"))

@@ -61,5 +61,18 @@ def test_groups_agree_with_all_pairs_on_copies_edits_and_odd_rows(spark):
     assert {i for i, r in got.items() if r.kept} == set(want.values())
 
 
+def test_few_links_are_found_in_a_large_family_of_one_template(spark):
+    draw = random.Random(8)
+    word = lambda: f"w{draw.randrange(10**9)}"
+    template = [word() for _ in range(172)]
+    # Two members share 168 of 232 shingles, 72 %; those of a pair also share a part of their own words.
+    ends = [[word() for _ in range(32)] for _ in range(2500)]
+    for i in range(0, 80, 2):
+        ends[i + 1][:6] = ends[i][:6]
+    rows = [(i, " ".join(template + end)) for i, end in enumerate(ends)]
+    got = {r.doc_id: r.component_id for r in near_duplicates.find(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: i - i % 2 if i < 80 else i for i in range(2500)}
+
+
 def test_empty_table_gives_no_rows(spark):
     assert near_duplicates.find(spark.createDataFrame([], "doc_id long, text string")).count() == 0
