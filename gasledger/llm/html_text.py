@@ -3,7 +3,9 @@
 Markup is stripped so that each block element becomes a line. Menus, forms, adverts, comments
 and the like, known by element, role or class, count as lines without text. Lengths are summed over
 a sliding window of lines; the text surges where the sum first reaches a threshold and
-dives where it last does, and every line between the two points is kept, short ones too.
+dives where it last does, and every line between the two points is kept, short ones too. Lines in
+articles and lines outside of them weigh by how much of the page's text their side has: teasers marked as
+articles don't outweigh the main text. An article in which the text surges or dives is kept to its end.
 """
 
 from __future__ import annotations
@@ -100,15 +102,23 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
 def main_text(page: str | None) -> str:
     """The kept lines joined by newlines; empty for NULL, empty and text-free pages."""
     lines = page_lines(page or "")
-    if any(inside for _, _, inside in lines):
-        lengths = [SURGE_CHARS if inside else 0 for _, _, inside in lines]
-    else:
-        lengths = [free for _, free, _ in lines]
-    sums = [sum(lengths[i : i + WINDOW_LINES]) for i in range(len(lines))]
-    surge = next((i for i, n in enumerate(sums) if n >= SURGE_CHARS and lengths[i]), None)
-    if surge is None:  # no line stands out: a page of few words, of which only links are left out
-        return "\n".join(text for text, free, _ in lines if free)
-    dive = max(i for i, n in enumerate(lengths) if n and sum(lengths[max(0, i - WINDOW_LINES + 1) : i + 1]) >= SURGE_CHARS)
+    total = sum(free for _, free, _ in lines)
+    inside = sum(free for _, free, within in lines if within)
+    side = {True: inside / max(total, 1), False: 1 - inside / max(total, 1)}
+    lengths = [free * side[within] for _, free, within in lines]
+
+    def window_sum(i: int, first: int) -> float:
+        """Text of the lines from ``first`` on that lie on the same side as line ``i``."""
+        return sum(n for n, line in zip(lengths[max(0, first) : first + WINDOW_LINES], lines[max(0, first) : first + WINDOW_LINES], strict=True) if line[2] == lines[i][2])
+
+    surge = next((i for i, n in enumerate(lengths) if n and window_sum(i, i) >= SURGE_CHARS), None)
+    if surge is None:  # no line stands out: a page of few words, of which links and the side with less text are left out
+        return "\n".join(text for text, free, within in lines if free and side[within] >= 0.5)
+    dive = max(i for i, n in enumerate(lengths) if n and window_sum(i, i - WINDOW_LINES + 1) >= SURGE_CHARS)
+    while surge and lines[surge][2] and lines[surge - 1][2]:
+        surge -= 1
+    while dive + 1 < len(lines) and lines[dive][2] and lines[dive + 1][2]:
+        dive += 1
     return "\n".join(text for text, _, _ in lines[surge : dive + 1])
 
 

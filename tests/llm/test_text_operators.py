@@ -167,6 +167,14 @@ def test_page_text_leaves_out_everything_around_the_article():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<p></p>") == ""
 
 
+def test_teasers_marked_as_articles_do_not_replace_the_main_text():
+    long = "A long sentence of the main text, which stands in a plain element of the page. " * 3
+    cards = "".join(f"<article><h3><a href={i}>Title {i}</a></h3><p>Teaser {i}</p></article>" for i in range(4))
+    want = "\n".join([long.strip()] * 3)
+    for page in (f"<div><p>{long}</p><p>{long}</p><p>{long}</p></div><div>{cards}</div>", f"<div>{cards}</div><div><p>{long}</p><p>{long}</p><p>{long}</p></div>"):
+        assert html_text.main_text(page) == want
+
+
 def test_url_rules_take_the_longest_fit(spark):
     rows = [(i, u) for i, u in enumerate([None, "", "nothing", "http://A.Example.ORG/es/1?x=/", "https://example.org/en/12#a", "http://x.org/", "http://xcom/fr/",
                                           "http://b.com/fr/2", "ftp://b.com/de/2", "http://b.net/de://c", "http://x.org", "https://q.org/fr/7?a=1&b=2"])]
