@@ -29,14 +29,31 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements that never hold main text. A header is one only outside of an article.
 ASIDE = frozenset("head nav footer aside form button select dialog menu".split())
 ARTICLE = frozenset(("article", "main"))
-#: Words in class, id or role that name what isn't main text.
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z0-9])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|
+#: Names in class, id or role for what isn't main text.
+_NAMES = r"""(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|
     newsletter|subscribe|sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|(?:site|page|top)[-_]?header|masthead|comments?|disqus|replies|
-    respond|share|sharing|social|related|recommended|login|signup|popup|modal|contentinfo|complementary|search|alert|dialog|toolbar)(?![a-z0-9])""",
-                   re.I | re.X)
+    respond|share|sharing|social|related|recommended|login|signup|popup|modal|contentinfo|complementary|search|alert|dialog|toolbar)"""
+#: Such a name as a whole class, id or role, and also as a part of one: "has-sidebar" may wrap the main text.
+WHOLE_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?(?:[^"'>]*?\s)?""" + _NAMES + r"""(?=["'\s/>]|$)""", re.I | re.X)
+NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z0-9])""" + _NAMES + "(?![a-z0-9])", re.I | re.X)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 
 
+def text_before(tokens: list[tuple[str, str, bool, str]], ends: dict[int, int], articles: list[int]) -> list[int]:
+    """Characters outside links up to each token, without those in elements that never hold main text."""
+    sums, n, links, skip_to = [], 0, False, -1
+    for i, (text, name, closes, attributes) in enumerate(tokens):
+        if i > skip_to:
+            n += 0 if links else len(text.strip())
+            if not closes and i in ends and (name in ASIDE or name not in ("html", "body", *ARTICLE) and WHOLE_NAMES.search(attributes)
+                                                  and not any(i < a < ends[i] for a in articles)):
+                skip_to = ends[i]
+        if name == "a":
+            links = not closes
+        sums.append(n)
+    return sums
+
+
 def page_lines(page: str) -> list[tuple[str, int, bool]]:
     """Text, characters outside links, and whether an article holds it, for each non-empty line of main or unknown kind."""
     tokens, at = [], 0
@@ -59,6 +76,13 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
     words: list[str] = []
     free = skip_to = links = 0
     article_to = -1
+    before: list[int] = []
+
+    def is_small(i: int) -> bool:
+        """Whether an element holds less than half of the page's text."""
+        nonlocal before
+        before = before or text_before(tokens, ends, articles)
+        return 2 * (before[ends[i]] - before[i]) < max(before[-1], 1)
 
     def end_line() -> None:
         nonlocal free
@@ -91,8 +115,9 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
         holds = any(i < a < ends[i] for a in articles) if name not in ASIDE else False
         if name in ARTICLE:
             article_to = max(article_to, ends[i])
-        elif name not in ("html", "body") and not holds and (
-                name in ASIDE or name == "header" and i > article_to or NAMES.search(attributes) or HIDDEN.search(attributes)):
+        elif name not in ("html", "body") and (
+                not holds and (name in ASIDE or name == "header" and i > article_to or WHOLE_NAMES.search(attributes) or HIDDEN.search(attributes))
+                or NAMES.search(attributes) and is_small(i)):
             skip_to = ends[i]
     i = len(tokens)
     end_line()

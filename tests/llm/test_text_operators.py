@@ -175,6 +175,15 @@ def test_teasers_marked_as_articles_do_not_replace_the_main_text():
         assert html_text.main_text(page) == want
 
 
+def test_class_names_that_describe_the_layout_keep_the_main_text():
+    long = "A long sentence of the main text, which stands in a plain element of the page. " * 3
+    for name in ("content has-sidebar", "no-sidebar", "page with-comments"):
+        page = f"""<div class="{name}"><p>{long}</p><div class="cookie-notice">We use cookies</div><p>{long}</p>
+            <div class="box related"><article><p>{long[:90]}</p></article></div><div class=comments><p>{long * 9}</p></div></div>"""
+        assert html_text.main_text(page) == "\n".join([long.strip()] * 2)
+    assert html_text.main_text(f"<div class=search><main><p>{long}</p></main></div>") == long.strip()
+
+
 def test_url_rules_take_the_longest_fit(spark):
     rows = [(i, u) for i, u in enumerate([None, "", "nothing", "http://A.Example.ORG/es/1?x=/", "https://example.org/en/12#a", "http://x.org/", "http://xcom/fr/",
                                           "http://b.com/fr/2", "ftp://b.com/de/2", "http://b.net/de://c", "http://x.org", "https://q.org/fr/7?a=1&b=2"])]
