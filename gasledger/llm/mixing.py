@@ -4,10 +4,10 @@ A source that is to give ``r`` times its words gives every document ``floor(r)``
 one more with probability ``r - floor(r)``. Drawing these extra copies independently would
 miss the target by chance. Pivotal rounding does not: two undecided documents exchange words
 at random until one of them is decided, so their expected words stay and so does the sum.
-Each task settles a bounded chunk of one source and leaves at most one undecided document;
-the leftovers of all chunks are settled the same way in the next, much smaller round. In the
-end a source misses its target by less than one document, and the last chunk makes up for it
-by turning documents of about the missing size.
+Each task settles a bounded chunk of one source. A source that fits one chunk is decided at once.
+Chunks of a larger one leave a document undecided, and some of all sizes besides; these are settled
+the same way in the next, much smaller round. In the end a source misses its target by less than
+one document, and its last chunk makes up for it by turning documents of about the missing size.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from gasledger.session import materialise
 WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
 CHUNK_ROWS = 5_000
+#: Documents that a chunk passes on undecided, so that the last one has some to turn; a quarter of it at most.
+PASSED_ON = 64
 MAX_BROADCAST_SOURCES = 1_000_000
 
 
@@ -54,8 +56,8 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_rep
                          F.least(most, F.col("_weight") * F.lit(share)).alias("target"))
 
 
-def settle(rows: pd.DataFrame, last: bool, seed: int = 0) -> pd.DataFrame:
-    """Decide all but one of ``rows`` (size, open: probability of one more copy); ``last``: all.
+def settle(rows: pd.DataFrame, last: bool, seed: int = 0, passed_on: int = 0) -> pd.DataFrame:
+    """Decide all but one and ``passed_on`` of ``rows`` (size, open: probability of one more copy); ``last``: all.
 
     Words move between the undecided document and the next one until either has none or all
     of its own. Random numbers follow from the rows, so a repeated task decides alike.
@@ -64,9 +66,11 @@ def settle(rows: pd.DataFrame, last: bool, seed: int = 0) -> pd.DataFrame:
     size, p = rows["size"].to_numpy(float), rows["open"].to_numpy(float).copy()
     wanted, undecided = p @ size, (p > 0) & (p < 1)
     draws = np.random.default_rng([seed, len(rows), int(rows["row_key"].iloc[0]) & (2**63 - 1)]).random(len(rows) + 1)
-    held = -1
+    held, waiting = -1, set()
+    if not last and passed_on and len(can := np.flatnonzero(undecided & (size > 0))):
+        waiting = set(can[np.linspace(0, len(can) - 1, passed_on).astype(int)].tolist())
     for i in range(len(p)):
-        if p[i] <= 0 or p[i] >= 1:
+        if p[i] <= 0 or p[i] >= 1 or i in waiting:
             continue
         if size[i] == 0:
             p[i] = float(draws[i] < p[i])
@@ -92,14 +96,23 @@ def settle(rows: pd.DataFrame, last: bool, seed: int = 0) -> pd.DataFrame:
             if abs(abs(gap) - size[i]) >= abs(gap):
                 break
             p[i] = 1 - p[i]
+        # What is left is less than a document: exchange two whose sizes differ by about as much.
+        taken, free = (np.flatnonzero(undecided & (p == n)) for n in (1, 0))
+        if gap and len(taken) and len(free):
+            free = free[np.argsort(size[free], kind="stable")]
+            near = np.searchsorted(size[free], size[taken] - gap)
+            _, i, j = min((abs(gap - size[i] + size[free[k]]), i, free[k]) for i, at in zip(taken, near, strict=True)
+                          for k in (max(at - 1, 0), min(at, len(free) - 1)))
+            if abs(gap - size[i] + size[j]) < abs(gap):
+                p[i], p[j] = 0.0, 1.0
     rows["copies"] += (p >= 1).astype("int64")
     rows["open"] = np.where((p > 0) & (p < 1), p, 0.0)
     return rows
 
 
-def settler(last: bool, seed: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+def settler(chunk_rows: int, seed: int, passed_on: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     def settle_chunk(rows: pd.DataFrame) -> pd.DataFrame:
-        return settle(rows, last, seed)
+        return settle(rows, rows["n_docs"].iloc[0] <= chunk_rows, seed, passed_on)
 
     return settle_chunk
 
@@ -121,18 +134,18 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int =
             .withColumn("copies", F.floor(repeats)).withColumn("open", repeats - F.floor(repeats))
             .select("doc_id", "row_key", "source", "size", "source_size", "n_docs", "target", "copies", "open"))
     done, left = None, targets.agg(F.max("n_docs")).first()[0] or 0
+    passed_on = min(PASSED_ON, chunk_rows // 4)
     while True:
-        last = left <= chunk_rows
         chunks = F.ceil(F.col("n_docs") / chunk_rows)
-        keys = ["source"] if last else ["source", F.pmod(F.xxhash64("row_key", F.lit(left)), chunks).alias("chunk")]
-        rows = materialise(rows.groupBy(*keys).applyInPandas(settler(last, seed), rows.schema))
-        settled = rows if last else rows.filter("open = 0")
+        chunk = F.pmod(F.xxhash64("row_key", F.lit(left)), chunks).alias("chunk")
+        rows = materialise(rows.groupBy("source", chunk).applyInPandas(settler(chunk_rows, seed, passed_on), rows.schema))
+        settled = rows.filter("open = 0")
         done = settled if done is None else done.unionByName(settled)
-        if last:
+        if left <= chunk_rows:
             return done.select("doc_id", "row_key", "source", "size", "source_size", "target", "copies",
                                (F.col("copies") * F.col("size")).alias("taken"))
-        left = -(-left // chunk_rows)
-        rows = rows.filter("open > 0").withColumn("n_docs", F.ceil(F.col("n_docs") / chunk_rows))
+        left = -(-left // chunk_rows) * (passed_on + 1)
+        rows = rows.filter("open > 0").withColumn("n_docs", chunks * (passed_on + 1))
 
 
 def take(docs: DataFrame, **options) -> DataFrame:

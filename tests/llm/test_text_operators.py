@@ -136,6 +136,17 @@ def test_mix_meets_targets_and_reruns_agree(spark):
     assert mixing.take(docs, chunk_rows=50).count() == sum(r.copies for r in got)
 
 
+def test_mix_meets_targets_of_small_and_large_sources_with_long_texts(spark):
+    rows = [(i, "w " * (50 + i * 37 % 451), "small" if i % 16 == 0 else "large" if i % 2 else "middle") for i in range(640)]
+    docs, missed = spark.createDataFrame(rows, "doc_id long, text string, source string"), []
+    for seed in range(3):
+        taken = {}
+        for r in mixing.mix(docs, chunk_rows=50, seed=seed).collect():
+            taken.setdefault((r.source, r.target), []).append(r.taken)
+        missed += [abs(sum(n) - target) for (_, target), n in taken.items()]
+    assert len(missed) == 9 and max(missed) <= 25, missed
+
+
 def test_flow_moves_only_what_does_not_fit():
     sizes, room = [50, 10, 0, 40], [25, 25, 25, 25]
     flow = transfers(sizes, room)
