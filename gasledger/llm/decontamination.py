@@ -1,8 +1,9 @@
 """Find benchmark passages in documents with a positional inverted index, in DataFrame operations only.
 
 A benchmark item is split into windows of WINDOW consecutive words. The terms of each window are
-ranked by how often the corpus has them, and positions are indexed for the two rarest only. Lists
-of the rarest term are shifted by the terms' distance and intersected with those of the second; the
+ranked by how often the corpus has them, and positions are indexed for the RAREST rarest only: when two
+words of a window are replaced, two of these four are still there. For any two of them, the list of the
+rarer one is shifted by their distance and intersected with that of the other; the
 few places left are compared word by word. A place where all words stand in line is an exact match,
 one where they stand close together, with words put in or left out between, a proximity match.
 """
@@ -16,7 +17,8 @@ from gasledger.operators.joins import broadcast_bounded
 from gasledger.session import materialise
 
 WINDOW = 10
-#: Words that may come between the two rarest terms, or be missing there, in a proximity match.
+RAREST = 4
+#: Words that may come between two of the rarest terms, or be missing there, in a proximity match.
 SLACK = 1
 #: Share of a window's words that a proximity match must have.
 NEAR_SHARE = 0.8
@@ -60,20 +62,28 @@ def find(docs: DataFrame, items: DataFrame, size: int = WINDOW, slack: int = SLA
     vocabulary = broadcast_bounded(words.select("term").distinct(), MAX_BROADCAST_TERMS)
     counts = _terms(docs).select("term").join(vocabulary, "term").groupBy("term").count()
     rank = F.row_number().over(Window.partitionBy("window").orderBy(F.coalesce("count", F.lit(0)), "term", "offset"))
-    rarest = (words.join(counts, "term", "left").withColumn("_rank", rank).filter("_rank <= 2").groupBy("window")
-              .agg(F.min_by("term", "_rank").alias("term"), F.min_by("offset", "_rank").alias("offset"),
-                   F.max_by("term", "_rank").alias("next_term"), F.max_by("offset", "_rank").alias("next_offset")))
-    rarest = materialise(rarest)
-    wanted = rarest.select("term").union(rarest.select("next_term")).distinct().withColumnRenamed("term", "_term")
+    rarest = (words.join(counts, "term", "left").withColumn("_rank", rank).filter(F.col("_rank") <= RAREST).groupBy("window")
+              .agg(F.array_sort(F.collect_list(F.struct("_rank", "term", "offset"))).alias("_terms")))
+    rarer = rarest.select("window", "_terms", F.explode("_terms").alias("_one"))
+    # A window of one word is looked up by that word alone.
+    partners = F.filter("_terms", lambda t: (t["_rank"] > F.col("_one._rank")) | (F.size("_terms") == 1))
+    # Windows that overlap share most of their pairs of terms; each pair is looked up once.
+    pairs = materialise(rarer.select("window", "_one", F.explode(partners).alias("_next"))
+                        .groupBy(F.col("_one.term").alias("term"), F.col("_next.term").alias("next_term"), (F.col("_next.offset") - F.col("_one.offset")).alias("gap"))
+                        .agg(F.collect_list(F.struct("window", F.col("_one.offset").alias("offset"))).alias("uses"))
+                        .withColumn("pair", F.monotonically_increasing_id()))
+    wanted = pairs.select("term").union(pairs.select("next_term")).distinct().withColumnRenamed("term", "_term")
     index = materialise(_terms(docs).join(broadcast_bounded(wanted, MAX_BROADCAST_TERMS), F.col("term") == F.col("_term"), "left")
                         .filter("_term is not null or n_words is not null")
                         .select("doc_id", "_key", "place", F.col("_term").alias("term"), "n_words"))
     shifts = F.explode(F.sequence(F.lit(-slack), F.lit(slack)))
-    first = (index.select("_key", "place", "term").join(broadcast_bounded(rarest, MAX_BROADCAST_TERMS), "term")
-             .select("_key", "window", (F.col("place") - F.col("offset")).alias("start"), F.col("next_term").alias("term"),
-                     (F.col("place") - F.col("offset") + F.col("next_offset")).alias("_place"), shifts.alias("_shift"))
+    first = (index.select("_key", "place", "term").join(broadcast_bounded(pairs.select("pair", "term", "next_term", "gap"), MAX_BROADCAST_TERMS), "term")
+             .select("_key", "pair", F.col("place").alias("_at"), F.col("next_term").alias("term"), (F.col("place") + F.col("gap")).alias("_place"), shifts.alias("_shift"))
              .withColumn("place", F.col("_place") + F.col("_shift")))
-    both = (first.join(index.select("_key", "place", "term"), ["_key", "place", "term"], "left_semi")
+    both = (first.join(index.select("_key", "place", "term"), ["_key", "place", "term"], "left_semi").select("_key", "pair", "_at")
+            .join(broadcast_bounded(pairs.select("pair", "uses"), MAX_BROADCAST_TERMS), "pair")
+            .select("_key", "_at", F.explode("uses").alias("_use"))
+            .select("_key", F.col("_use.window").alias("window"), (F.col("_at") - F.col("_use.offset")).alias("start")).distinct()
             .join(broadcast_bounded(runs, MAX_BROADCAST_TERMS), "window")
             .groupBy("_key").agg(F.collect_set(F.struct("start", "words", "item_ids")).alias("_places")))
     both = materialise(both)

@@ -8,6 +8,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 
@@ -64,6 +65,16 @@ def test_contamination_agrees_with_sliding_windows(spark):
     assert got == want
 
 
+def test_items_with_any_two_words_replaced_are_near_matches(spark):
+    item = [f"word{i}" for i in range(10)]
+    changed = [[f"other{i}" if i in pair else w for i, w in enumerate(item)] for pair in combinations(range(10), 2)]
+    rows = [(i, " ".join(["before", *words, "after"])) for i, words in enumerate(changed)]
+    rows.append((99, " ".join(f"other{i}" if i < 3 else w for i, w in enumerate(item))))
+    docs, found = decontamination.find(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(7, " ".join(item))], "item_id long, text string"))
+    got = {r.doc_id: (r.n_hit, r.near_ids) for r in docs.join(found, "_key").collect()}
+    assert {i: got.get(i) for i in range(45)} == dict.fromkeys(range(45), (0, [7])) and not (got.get(99) or (0, []))[1]
+
+
 def test_secret_places_agree_with_finditer(spark):
     got = Counter((r.doc_id, tuple((s.kind, s.start, s.stop) for s in r.spans)) for r in secrets.scan(documents(spark)).collect())
     want = Counter()
