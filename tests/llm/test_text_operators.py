@@ -148,7 +148,7 @@ def test_mix_meets_targets_and_reruns_agree(spark):
 
 
 def test_mix_meets_targets_of_small_and_large_sources_with_long_texts(spark):
-    rows = [(i, "w " * (50 + i * 37 % 451), "small" if i % 16 == 0 else "large" if i % 2 else "middle") for i in range(640)]
+    rows = [(i, "w " * (50 + i * 37 % 451), "few" if i % 16 == 0 else "large" if i % 2 else "middle") for i in range(640)]
     docs, missed = spark.createDataFrame(rows, "doc_id long, text string, source string"), []
     for seed in range(3):
         taken = {}
