@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from gasledger.llm import decontamination, html_text, licenses, mixing, near_duplicates, quality, secrets, sharding, toxicity, urls
+from gasledger.llm import (decontamination, html_text, licenses, mixing, near_duplicates, ngram_join, quality, secrets, sharding, token_alignment,
+                           toxicity, urls, whitening)
 from gasledger.session import materialise
 
 
@@ -83,3 +84,22 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     machine = toxicity.fit(docs, _table(spark, folder, "labels").filter(~held_out))
     return toxicity.score(docs, machine).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how usual its pairs of tokens are."""
+    aligned = token_alignment.align(_table(spark, folder, "documents"), token_alignment.Tokenizers.load())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    written = materialise(aligned.select(F.col("doc_id").cast("long").alias("doc_id"), "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links",
+                                         digest.alias("groups_sha256"), "pairs", "times"))
+    return token_alignment.add_pair_counts(written).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def join_similar(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents connected by sharing 80 % of their five-word shingles, with the number of documents each links with."""
+    return ngram_join.join(_table(spark, folder, "documents"))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """First eight whitened coordinates of every embedding."""
+    return whitening.whiten(_table(spark, folder, "embeddings"))
