@@ -2,9 +2,9 @@
 
 A benchmark item is split into windows of WINDOW consecutive words. The terms of each window are
 ranked by how often the corpus has them, and positions are indexed for the RAREST rarest only: when two
-words of a window are replaced, two of these four are still there. For any two of them, the list of the
-rarer one is shifted by their distance and intersected with that of the other; the
-few places left are compared word by word. A place where all words stand in line is an exact match,
+words of a window are replaced, two of these four are still there. The index keeps one row for each document, with
+the places of all indexed terms in order. Places of two terms of a window that stand as far apart as in the
+window are looked up; the few that match are compared word by word. A place where all words stand in line is an exact match,
 one where they stand close together, with words put in or left out between, a proximity match.
 """
 
@@ -64,26 +64,29 @@ def find(docs: DataFrame, items: DataFrame, size: int = WINDOW, slack: int = SLA
     rank = F.row_number().over(Window.partitionBy("window").orderBy(F.coalesce("count", F.lit(0)), "term", "offset"))
     rarest = (words.join(counts, "term", "left").withColumn("_rank", rank).filter(F.col("_rank") <= RAREST).groupBy("window")
               .agg(F.array_sort(F.collect_list(F.struct("_rank", "term", "offset"))).alias("_terms")))
-    rarer = rarest.select("window", "_terms", F.explode("_terms").alias("_one"))
-    # A window of one word is looked up by that word alone.
-    partners = F.filter("_terms", lambda t: (t["_rank"] > F.col("_one._rank")) | (F.size("_terms") == 1))
+    # Of two terms, the one that comes first leads. A window of one word is looked up by that word alone.
+    lead = rarest.select("window", "_terms", F.explode("_terms").alias("_one"))
+    partners = F.filter("_terms", lambda t: (t["offset"] > F.col("_one.offset")) | (F.size("_terms") == 1))
+    # Terms that share a number only add places to look at.
+    number = lambda term: F.pmod(F.xxhash64(term), F.lit(2**31))
     # Windows that overlap share most of their pairs of terms; each pair is looked up once.
-    pairs = materialise(rarer.select("window", "_one", F.explode(partners).alias("_next"))
-                        .groupBy(F.col("_one.term").alias("term"), F.col("_next.term").alias("next_term"), (F.col("_next.offset") - F.col("_one.offset")).alias("gap"))
-                        .agg(F.collect_list(F.struct("window", F.col("_one.offset").alias("offset"))).alias("uses"))
-                        .withColumn("pair", F.monotonically_increasing_id()))
-    wanted = pairs.select("term").union(pairs.select("next_term")).distinct().withColumnRenamed("term", "_term")
+    pairs = materialise(lead.select("window", "_one", F.explode(partners).alias("_next"))
+                        .groupBy(number("_one.term").alias("one_id"), number("_next.term").alias("next_id"), (F.col("_next.offset") - F.col("_one.offset")).alias("gap"))
+                        .agg(F.collect_list(F.struct("window", F.col("_one.offset").alias("offset"))).alias("uses")))
+    wanted = rarest.select(F.explode("_terms.term").alias("_term")).distinct().withColumn("id", number("_term"))
+    posting = F.shiftleft(F.col("place").cast("long"), 32) + F.col("id")
     index = materialise(_terms(docs).join(broadcast_bounded(wanted, MAX_BROADCAST_TERMS), F.col("term") == F.col("_term"), "left")
-                        .filter("_term is not null or n_words is not null")
-                        .select("doc_id", "_key", "place", F.col("_term").alias("term"), "n_words"))
-    shifts = F.explode(F.sequence(F.lit(-slack), F.lit(slack)))
-    first = (index.select("_key", "place", "term").join(broadcast_bounded(pairs.select("pair", "term", "next_term", "gap"), MAX_BROADCAST_TERMS), "term")
-             .select("_key", "pair", F.col("place").alias("_at"), F.col("next_term").alias("term"), (F.col("place") + F.col("gap")).alias("_place"), shifts.alias("_shift"))
-             .withColumn("place", F.col("_place") + F.col("_shift")))
-    both = (first.join(index.select("_key", "place", "term"), ["_key", "place", "term"], "left_semi").select("_key", "pair", "_at")
-            .join(broadcast_bounded(pairs.select("pair", "uses"), MAX_BROADCAST_TERMS), "pair")
+                        .filter("id is not null or n_words is not null").groupBy("_key")
+                        .agg(F.first("doc_id").alias("doc_id"), F.max("n_words").cast("long").alias("n_words"), F.count("n_words").alias("_rows"),
+                             F.sort_array(F.array_distinct(F.collect_list(posting))).alias("postings")))
+    place, term = (lambda x: F.shiftright(x, 32)), (lambda x: F.col(x).bitwiseAND(F.lit(0xFFFFFFFF)))
+    near_by = (index.select("_key", "postings", F.posexplode("postings").alias("_at", "_one"))
+               .select("_key", "_one", F.explode(F.slice("postings", F.col("_at") + 1, size + slack)).alias("_next"))
+               .select("_key", place("_one").alias("_at"), term("_one").alias("one_id"), term("_next").alias("next_id"), (place("_next") - place("_one")).alias("_gap"))
+               .filter(F.col("_gap") < size + slack))
+    both = (near_by.join(broadcast_bounded(pairs, MAX_BROADCAST_TERMS), ["one_id", "next_id"]).filter(F.abs(F.col("_gap") - F.col("gap")) <= slack)
             .select("_key", "_at", F.explode("uses").alias("_use"))
-            .select("_key", F.col("_use.window").alias("window"), (F.col("_at") - F.col("_use.offset")).alias("start")).distinct()
+            .select("_key", F.col("_use.window").alias("window"), (F.col("_at") - F.col("_use.offset")).cast("int").alias("start")).distinct()
             .join(broadcast_bounded(runs, MAX_BROADCAST_TERMS), "window")
             .groupBy("_key").agg(F.collect_set(F.struct("start", "words", "item_ids")).alias("_places")))
     both = materialise(both)
@@ -101,8 +104,9 @@ def find(docs: DataFrame, items: DataFrame, size: int = WINDOW, slack: int = SLA
     spans = F.array_sort(F.transform("_exact", lambda p: F.struct(p["start"].alias("a"), (p["start"] + F.size(p["words"])).alias("b"))))
     covered = F.aggregate(spans, F.struct(F.lit(0).alias("n"), F.lit(0).alias("to")), lambda acc, s: F.struct(
         (acc["n"] + F.greatest(s["b"] - F.greatest(s["a"], acc["to"]), F.lit(0))).alias("n"), F.greatest(acc["to"], s["b"]).alias("to")))
-    ids = lambda places: F.array_distinct(F.flatten(F.transform(places, lambda p: p["item_ids"])))
+    items_of = lambda places: F.array_distinct(F.flatten(F.transform(places, lambda p: p["item_ids"])))
     found = (some.withColumns({"_exact": exact, "_near": near})
-             .select("_key", covered["n"].cast("long").alias("n_hit"), ids("_exact").alias("item_ids"),
-                     F.array_except(ids("_near"), ids("_exact")).alias("near_ids")))
-    return index.filter("n_words is not null").select("doc_id", "_key", F.col("n_words").cast("long").alias("n_words")), found
+             .select("_key", covered["n"].cast("long").alias("n_hit"), items_of("_exact").alias("item_ids"),
+                     F.array_except(items_of("_near"), items_of("_exact")).alias("near_ids")))
+    rows = index.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_rows")))
+    return rows.select("doc_id", "_key", "n_words"), found
