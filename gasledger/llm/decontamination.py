@@ -10,6 +10,8 @@ one where they stand close together, with words put in or left out between, a pr
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from gasledger.llm.texts import NOT_WORD, ascii_lower, row_key
@@ -23,6 +25,8 @@ SLACK = 1
 #: Share of a window's words that a proximity match must have.
 NEAR_SHARE = 0.8
 MAX_BROADCAST_TERMS = 1_000_000
+#: Length of the table that tells indexed words from others; a power of 2.
+SLOTS = 2**16
 
 
 def split_words(text: Column) -> Column:
@@ -39,14 +43,35 @@ def windows(items: DataFrame, size: int = WINDOW) -> DataFrame:
             .withColumn("window", F.monotonically_increasing_id()))
 
 
-def _terms(docs: DataFrame) -> DataFrame:
-    """_key, doc_id, place (from 0), term and, at a document's last place, n_words."""
+def number(term: Column) -> Column:
+    """31 bits for a term. Terms that share a number only add places to look at."""
+    return F.pmod(F.xxhash64(term), F.lit(2**31))
+
+
+def number_of(posting: Column) -> Column:
+    return posting.bitwiseAND(F.lit(2**31 - 1))
+
+
+def among(terms: DataFrame) -> Callable[[Column], Column]:
+    """A quick test whether a number can be one of ``terms`` (term): a byte for each value of its last bits says so."""
+    flags = bytearray(SLOTS)
+    for row in terms.select((number(F.col("term")) % SLOTS).cast("int").alias("slot")).distinct().collect():
+        flags[row["slot"]] = 1
+    return lambda value: F.substring(F.lit(flags), value.bitwiseAND(F.lit(SLOTS - 1)).cast("int") + 1, F.lit(1)) == F.lit(b"\x01")
+
+
+def positional_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """doc_id, _key, n_words and postings for each of ``docs`` (doc_id, text).
+
+    A posting is the place of a word (from 0) times 2**32, plus the word's number. Postings are in order of place
+    and cover ``terms`` and a few other words.
+    """
     split = docs.select("doc_id", row_key(F.col("doc_id"), F.col("text")).alias("_key"), split_words(F.col("text")).alias("_words"))
-    lead = (F.get("_words", F.lit(0)) == "").cast("int")
-    some = split.select("doc_id", "_key", lead.alias("_lead"), F.size("_words").alias("_size"), F.posexplode("_words").alias("_at", "term"))
-    return some.select("doc_id", "_key", (F.col("_at") - F.col("_lead")).alias("place"), "term",
-                       F.when(F.col("_at") == F.col("_size") - 1, F.greatest(F.col("_at") - F.col("_lead") + (F.col("term") != "").cast("int"), F.lit(0)))
-                       .alias("n_words"))
+    lead, last = (F.get("_words", F.lit(0)) == "").cast("int"), (F.element_at("_words", -1) == "").cast("int")
+    postings = F.transform("_words", lambda word, at: F.shiftleft((at - F.col("_lead")).cast("long"), 32) + number(word))
+    known = among(terms)
+    return split.withColumn("_lead", lead).select("doc_id", "_key", F.greatest(F.size("_words") - lead - last, F.lit(0)).cast("long").alias("n_words"),
+                                                  F.filter(postings, known).alias("postings"))
 
 
 def find(docs: DataFrame, items: DataFrame, size: int = WINDOW, slack: int = SLACK) -> tuple[DataFrame, DataFrame]:
@@ -59,30 +84,25 @@ def find(docs: DataFrame, items: DataFrame, size: int = WINDOW, slack: int = SLA
     """
     runs = materialise(windows(items, size))
     words = runs.select("window", F.posexplode("words").alias("offset", "term"))
-    vocabulary = broadcast_bounded(words.select("term").distinct(), MAX_BROADCAST_TERMS)
-    counts = _terms(docs).select("term").join(vocabulary, "term").groupBy("term").count()
+    vocabulary = materialise(words.select("term").distinct())
+    index = materialise(positional_index(docs, vocabulary))
+    counts = index.select(F.explode("postings").alias("_one")).select(number_of(F.col("_one")).alias("number")).groupBy("number").count()
+    counts = vocabulary.withColumn("number", number(F.col("term"))).join(counts, "number").select("term", "count")
     rank = F.row_number().over(Window.partitionBy("window").orderBy(F.coalesce("count", F.lit(0)), "term", "offset"))
     rarest = (words.join(counts, "term", "left").withColumn("_rank", rank).filter(F.col("_rank") <= RAREST).groupBy("window")
               .agg(F.array_sort(F.collect_list(F.struct("_rank", "term", "offset"))).alias("_terms")))
     # Of two terms, the one that comes first leads. A window of one word is looked up by that word alone.
     lead = rarest.select("window", "_terms", F.explode("_terms").alias("_one"))
     partners = F.filter("_terms", lambda t: (t["offset"] > F.col("_one.offset")) | (F.size("_terms") == 1))
-    # Terms that share a number only add places to look at.
-    number = lambda term: F.pmod(F.xxhash64(term), F.lit(2**31))
     # Windows that overlap share most of their pairs of terms; each pair is looked up once.
     pairs = materialise(lead.select("window", "_one", F.explode(partners).alias("_next"))
-                        .groupBy(number("_one.term").alias("one_id"), number("_next.term").alias("next_id"), (F.col("_next.offset") - F.col("_one.offset")).alias("gap"))
+                        .groupBy(number(F.col("_one.term")).alias("one_id"), number(F.col("_next.term")).alias("next_id"), (F.col("_next.offset") - F.col("_one.offset")).alias("gap"))
                         .agg(F.collect_list(F.struct("window", F.col("_one.offset").alias("offset"))).alias("uses")))
-    wanted = rarest.select(F.explode("_terms.term").alias("_term")).distinct().withColumn("id", number("_term"))
-    posting = F.shiftleft(F.col("place").cast("long"), 32) + F.col("id")
-    index = materialise(_terms(docs).join(broadcast_bounded(wanted, MAX_BROADCAST_TERMS), F.col("term") == F.col("_term"), "left")
-                        .filter("id is not null or n_words is not null").groupBy("_key")
-                        .agg(F.first("doc_id").alias("doc_id"), F.max("n_words").cast("long").alias("n_words"), F.count("n_words").alias("_rows"),
-                             F.sort_array(F.array_distinct(F.collect_list(posting))).alias("postings")))
-    place, term = (lambda x: F.shiftright(x, 32)), (lambda x: F.col(x).bitwiseAND(F.lit(0xFFFFFFFF)))
-    near_by = (index.select("_key", "postings", F.posexplode("postings").alias("_at", "_one"))
+    rare = among(rarest.select(F.explode("_terms.term").alias("term")))
+    near_by = (index.select("_key", F.filter("postings", rare).alias("postings")).select("_key", "postings", F.posexplode("postings").alias("_at", "_one"))
                .select("_key", "_one", F.explode(F.slice("postings", F.col("_at") + 1, size + slack)).alias("_next"))
-               .select("_key", place("_one").alias("_at"), term("_one").alias("one_id"), term("_next").alias("next_id"), (place("_next") - place("_one")).alias("_gap"))
+               .select("_key", F.shiftright("_one", 32).alias("_at"), number_of(F.col("_one")).alias("one_id"), number_of(F.col("_next")).alias("next_id"),
+                       (F.shiftright("_next", 32) - F.shiftright("_one", 32)).alias("_gap"))
                .filter(F.col("_gap") < size + slack))
     both = (near_by.join(broadcast_bounded(pairs, MAX_BROADCAST_TERMS), ["one_id", "next_id"]).filter(F.abs(F.col("_gap") - F.col("gap")) <= slack)
             .select("_key", "_at", F.explode("uses").alias("_use"))
@@ -108,5 +128,4 @@ def find(docs: DataFrame, items: DataFrame, size: int = WINDOW, slack: int = SLA
     found = (some.withColumns({"_exact": exact, "_near": near})
              .select("_key", covered["n"].cast("long").alias("n_hit"), items_of("_exact").alias("item_ids"),
                      F.array_except(items_of("_near"), items_of("_exact")).alias("near_ids")))
-    rows = index.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_rows")))
-    return rows.select("doc_id", "_key", "n_words"), found
+    return index.select("doc_id", "_key", "n_words"), found
