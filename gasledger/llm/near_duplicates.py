@@ -5,8 +5,9 @@ classes are compared. In each of several independent trees a class descends from
 chosen tokens: the path so far picks one or two positions of the class's minwise sketch, and the
 tokens found there lead to the next nodes. Similar classes pick equal tokens and stay together.
 Nodes of few classes are compared exhaustively, larger ones branch again. A large node that hardly
-shrinks any more holds texts with much in common, which no token tells apart: it is crowded. Chunks of it
-are compared first, then all of it, block against block.
+shrinks any more holds texts with much in common, which no token tells apart: it is crowded. So is one that
+consists mostly of texts similar to a representative, which large nodes are compared with at the roots. Chunks of a
+crowded node are compared first, then all of it, block against block, but for pairs connected by then.
 
 Comparing is done on sketches first, then on the full sets. Of the similar pairs in each node, those of
 a spanning forest are listed, most similar first: for a share of the nodes, then for the others, where
@@ -102,8 +103,34 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=[*batch.schema.names[:-1], "n_shingles", "class", "tokens", "sketch"])
 
 
+def roots_of(classes: DataFrame) -> DataFrame:
+    """node, class and _first (the position looked at) for each of ``classes`` in each tree."""
+    # The trees' roots look at different positions, so no two trees begin alike.
+    rows = classes.withColumn("_first", F.explode(F.array(*[F.lit(tree * (TOKENS // TREES)) for tree in range(TREES)])))
+    return rows.withColumn("node", F.xxhash64("_first", F.substring("tokens", F.col("_first") * 4 + 1, F.lit(4)))).select("node", "class", "_first")
+
+
+def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs of rows (a, b, sketch_a, sketch_b) whose sketches agree enough."""
+    for batch in batches:
+        one, other = (np.frombuffer(b"".join(batch.column(k).to_pylist()), dtype=np.uint8).reshape(-1, SKETCH) for k in (2, 3))
+        yield batch.select(["a", "b"]).filter(pa.array((one == other).mean(axis=1) >= SKETCH_AGREEMENT))
+
+
+def represented(classes: DataFrame) -> DataFrame:
+    """Pairs (a, b) of classes and similar representatives of the large nodes that they begin in."""
+    roots = roots_of(classes)
+    large = roots.groupBy("node").agg(F.min("class").alias("b"), F.count("*").alias("_n")).filter(F.col("_n") > SMALL_NODE)
+    chosen = materialise(large.join(classes.select(F.col("class").alias("b"), F.col("sketch").alias("sketch_b")), "b").select("node", "b", "sketch_b"))
+    pairs = roots.join(broadcast_bounded(chosen, MAX_BROADCAST_KEYS // 10), "node").filter("class <> b").join(classes.select("class", "sketch"), "class")
+    return pairs.select(F.col("class").alias("a"), "b", F.col("sketch").alias("sketch_a"), "sketch_b").mapInArrow(_alike, "a long, b long").distinct()
+
+
 def paths(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """node, class and count (the node's classes) for the small and for the crowded nodes of every tree, from ``classes`` (class, tokens)."""
+    """node, class and count (the node's classes) for the small and for the crowded nodes of every tree.
+
+    ``classes`` has class, tokens and group, a first guess at what belongs together.
+    """
     token = lambda at: F.substring("tokens", at * 4 + 1, F.lit(4))
     bit = lambda at: F.call_function("shiftleft", F.lit(1).cast("long"), at)
 
@@ -114,17 +141,16 @@ def paths(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
         at = F.array(branch(1), F.when(F.pmod(F.xxhash64("node"), F.lit(3)) == 0, branch(2)))
         return (rows.withColumn("_free", free).withColumn("_at", F.explode(F.array_compact(F.array_distinct(at))))
                 .select(F.xxhash64("node", "_at", token(F.col("_at"))).alias("node"), "class",
-                        F.col("used").bitwiseOR(bit(F.col("_at"))).alias("used"), "above"))
+                        F.col("used").bitwiseOR(bit(F.col("_at"))).alias("used"), "above", "group"))
 
-    # The trees' roots look at different positions, so no two trees begin alike.
-    roots = classes.select("class", "tokens", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("_tree"))
-    first = F.col("_tree") * (TOKENS // TREES)
-    rows = roots.select(F.xxhash64("_tree", token(first)).alias("node"), "class", bit(first).alias("used"), F.lit(None).cast("long").alias("above"))
+    rows = roots_of(classes).select("node", "class", bit(F.col("_first")).alias("used"), F.lit(None).cast("long").alias("above")).join(classes.select("class", "group"), "class")
     small = crowded = None
     while True:
-        counts = rows.groupBy("node").count().filter("count > 1")
+        counts = (rows.groupBy("node", "group").count().groupBy("node")
+                  .agg(F.sum("count").alias("count"), F.max("count").alias("most")).filter("count > 1"))
         rows = materialise(rows.join(counts, "node"))
-        full = (F.col("count") > SMALL_NODE) & (F.coalesce(F.col("count") > CROWDED * F.col("above"), F.lit(False)) | (F.col("used") == -1))
+        together = (F.col("most") > CROWDED * F.col("count")) | F.coalesce(F.col("count") > CROWDED * F.col("above"), F.lit(False))
+        full = (F.col("count") > SMALL_NODE) & (together | (F.col("used") == -1))
         few, many = (rows.filter(kind).select("node", "class", "count") for kind in (F.col("count") <= SMALL_NODE, full))
         small, crowded = (few, many) if small is None else (small.unionByName(few), crowded.unionByName(many))
         large = rows.filter((F.col("count") > SMALL_NODE) & ~full)
@@ -312,7 +338,9 @@ def find(docs: DataFrame) -> DataFrame:
         _describe, f"doc_id {dict(docs.dtypes)['doc_id']}, row_key long, n_shingles long, class long, tokens binary, sketch binary"))
     classes = materialise(described.filter("class is not null").groupBy("class").agg(
         F.min("doc_id").alias("first_id"), F.min("row_key").alias("row_key"), F.first("tokens").alias("tokens"), F.first("sketch").alias("sketch")))
-    small, crowded = paths(classes.select("class", "tokens"))
+    near_copies = materialise(represented(classes))
+    guessed = components(near_copies).select(F.col("node").alias("class"), F.col("label").alias("group"))
+    small, crowded = paths(classes.select("class", "tokens").join(guessed, "class", "left").withColumn("group", F.coalesce("group", "class")))
     chunk = F.pmod(F.xxhash64("class", "node"), F.ceil(F.col("count") / (SMALL_NODE // 2)))
     chunks = crowded.select(F.xxhash64("node", chunk).alias("node"), "class")
     sketches = classes.select("class", "sketch")
@@ -326,7 +354,8 @@ def find(docs: DataFrame) -> DataFrame:
     similar = materialise(compare(members.filter(early).withColumn("group", F.col("class")), False))
     together = components(similar).select(F.col("node").alias("class"), F.col("label").alias("group"))
     others = members.filter(~early).join(together, "class", "left").withColumn("group", F.coalesce("group", "class"))
-    similar = materialise(similar.union(compare(others, False)))
+    # One representative for each class is enough to connect near copies.
+    similar = materialise(similar.union(compare(others, False)).union(near_copies.groupBy("a").agg(F.min("b").alias("b"))).distinct())
 
     def texts_of(some: DataFrame) -> DataFrame:
         wanted = broadcast_bounded(materialise(some.distinct().join(classes.select("class", "row_key"), "class")), MAX_BROADCAST_KEYS)
