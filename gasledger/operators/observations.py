@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, functions as F
 from gasledger.functions.parsing import day_first_date, day_first_timestamp, plain_number
 from gasledger.functions.units import mcm_divisor, unit_key
 from gasledger.operators.joins import broadcast_bounded
+from gasledger.session import materialise
 
 #: Catalogues beyond this many items are joined without a broadcast.
 MAX_BROADCAST_ITEMS = 2_000_000
+MAX_BROADCAST_FILES = 2_000_000
 
 PARSED_COLUMNS = ["file_id", "line_no", "pubob_id", "fetched_at", "gas_day", "applicable_at",
                   "generated_time", "value_raw", "unit_raw", "value_mcm", "quality_indicator"]
@@ -33,10 +35,11 @@ def type_lines(landed: DataFrame) -> DataFrame:
 def bad_file_ids(typed: DataFrame) -> DataFrame:
     """Distinct ids of files holding at least one line without a valid gas day or revision time.
 
-    Bad files are rare, so this side is small; adaptive execution turns the anti
-    join below into a broadcast once the side's real size is known.
+    They are found once, by a pass over two columns, and broadcast up to MAX_BROADCAST_FILES, so
+    that the landed lines themselves need no shuffle to drop a few files.
     """
-    return typed.select("file_id", "line_ok").filter(~F.col("line_ok")).select("file_id").distinct()
+    found = materialise(typed.filter(~F.col("line_ok")).select("file_id").distinct())
+    return broadcast_bounded(found, MAX_BROADCAST_FILES)
 
 
 def usable_lines(typed: DataFrame) -> DataFrame:
@@ -60,18 +63,15 @@ def parse_observations(landed: DataFrame, catalogue: DataFrame) -> DataFrame:
     return with_units(usable_lines(type_lines(landed)), catalogue).select(*PARSED_COLUMNS)
 
 
-def quarantine_files(landed: DataFrame) -> DataFrame:
-    """One row per unusable file: its item, landing time, line count and failing-line count."""
-    typed = type_lines(landed)
-    return (typed.join(bad_file_ids(typed), "file_id", "left_semi")
-            .groupBy("file_id")
+def quarantined_lines(landed: DataFrame) -> DataFrame:
+    """The landed lines of unusable files, as landed, for the quarantine table."""
+    return landed.join(bad_file_ids(type_lines(landed)), "file_id", "left_semi")
+
+
+def quarantined_files(lines: DataFrame) -> DataFrame:
+    """One row per file of the quarantine table: its item, landing time, line count and failing-line count."""
+    return (type_lines(lines).groupBy("file_id")
             .agg(F.min("pubob_id").alias("pubob_id"),
                  F.min("fetched_at").alias("fetched_at"),
                  F.count(F.lit(1)).alias("lines"),
                  F.count_if(~F.col("line_ok")).alias("bad_lines")))
-
-
-def quarantined_lines(landed: DataFrame) -> DataFrame:
-    """The landed lines of unusable files, as landed, for the quarantine table."""
-    typed = type_lines(landed)
-    return landed.join(bad_file_ids(typed), "file_id", "left_semi")

@@ -13,7 +13,8 @@ from gasledger.sources import landed as src
 
 
 def _latest_and_rules(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    return latest(spark, folder), src.balance_rules(spark, folder)
+    rules = src.balance_rules(spark, folder)
+    return latest(spark, folder, rules), rules
 
 
 def component_sum(spark: SparkSession, folder: str) -> DataFrame:

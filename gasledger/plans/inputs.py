@@ -19,12 +19,15 @@ def parsed_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def active_lines(spark: SparkSession, folder: str, fetched_before: dt.datetime | None = None,
-                 fetched_from: dt.datetime | None = None) -> DataFrame:
-    """Typed lines of usable files for collected items, optionally cut by landing time (UTC).
+                 fetched_from: dt.datetime | None = None, only: DataFrame | None = None) -> DataFrame:
+    """Typed lines of usable files for collected items, optionally cut by landing time (UTC) or to items of ``only``.
 
-    The cut is applied to whole files: a file lands at one instant.
+    The cuts are applied to whole files: a file holds one item and lands at one instant.
     """
     landed = src.landed_readings(spark, folder)
+    if only is not None:
+        wanted = only.select("pubob_id").distinct()
+        landed = landed.join(broadcast_bounded(wanted, obs.MAX_BROADCAST_ITEMS), "pubob_id", "left_semi")
     if fetched_before is not None:
         landed = landed.filter(F.col("fetched_at") < F.lit(fetched_before))
     if fetched_from is not None:
@@ -40,9 +43,9 @@ def revision_log(spark: SparkSession, folder: str, fetched_before: dt.datetime |
     return build_log(active_lines(spark, folder, fetched_before))
 
 
-def latest(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest revision of every figure (without flagging the other rows)."""
-    return latest_landed(active_lines(spark, folder))
+def latest(spark: SparkSession, folder: str, only: DataFrame | None = None) -> DataFrame:
+    """Latest revision of every figure (without flagging the other rows), or of the items of ``only``."""
+    return latest_landed(active_lines(spark, folder, only=only))
 
 
 def utc(*args: int) -> dt.datetime:

@@ -35,8 +35,10 @@ def parse_observations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed files that cannot be used, with their line and bad-line counts."""
-    return obs.quarantine_files(src.landed_readings(spark, folder))
+    """Landed files that cannot be used, with their line and bad-line counts, from the quarantine table their lines are written to."""
+    path = scratch_dir(spark, "quarantined-lines")
+    obs.quarantined_lines(src.landed_readings(spark, folder)).write.parquet(path)
+    return obs.quarantined_files(spark.read.parquet(path))
 
 
 def refresh_observations(spark: SparkSession, folder: str) -> DataFrame:
