@@ -18,7 +18,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from gasledger.llm.texts import count_white_words, numbered, row_key
+from gasledger.llm.texts import count_white_words, numbered, row_key, wrapped
 from gasledger.operators.joins import broadcast_bounded
 from gasledger.session import materialise
 
@@ -150,10 +150,9 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int =
 
 def take(docs: DataFrame, **options) -> DataFrame:
     """The mixed documents: each row of ``docs`` as often as :func:`mix` takes it, same columns."""
-    columns, key = docs.columns, row_key(F.col("doc_id"), F.col("text"))
     copies = (mix(docs, **options).groupBy("row_key")
               .agg(F.sum("copies").alias("_copies"), F.count("*").alias("_rows")).withColumnRenamed("row_key", "_key"))
-    joined = docs.withColumn("_key", key).join(copies.filter("_copies > 0"), "_key")
+    joined = wrapped(docs).join(copies.filter("_copies > 0"), "_key")
     # Rows that repeat in the input share their copies: one of them stands for all.
     once = joined.filter("_rows = 1").unionByName(joined.filter("_rows > 1").dropDuplicates(["_key"]))
-    return once.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*columns)
+    return once.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("_doc.*")

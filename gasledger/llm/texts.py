@@ -30,6 +30,11 @@ def row_key(doc_id: Column, text: Column) -> Column:
     return F.xxhash64(doc_id, text)
 
 
+def wrapped(docs: DataFrame) -> DataFrame:
+    """``docs`` as _doc (all columns, whatever their names) and _key; select ``_doc.*`` to get them back."""
+    return docs.select(F.struct("*").alias("_doc"), row_key(F.col("doc_id"), F.col("text")).alias("_key"))
+
+
 def numbered(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     """Add ``name``: each row's place from 0 in ``order``, without one task seeing all rows.
 
