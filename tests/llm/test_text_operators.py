@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 from itertools import combinations
 
@@ -233,3 +234,25 @@ def test_insults_are_learned_and_recognised_with_letters_put_between():
     plain = texts[401]
     assert all(score(f"{plain} {w}") >= 0.5 for w in ("dumb-head", "d u m b h e a d", "JERKFACE!", "jerkxface")) and score("") < 0.5
     assert toxicity.learn(["a"], np.array([False])) is None
+
+
+def test_titles_short_paragraphs_and_short_articles_stay():
+    long = "A long sentence of the main text, which stands in a plain element of the page. " * 2
+    body = ["Title", "By Ann Other", "1 May", long.strip(), "Mid.", long.strip(), "Short end.", "Bye."]
+    inner = f"<h1>Title</h1><div class='byline'><p>By Ann Other</p><p>1 May</p></div><p>{long}</p><p>Mid.</p><p>{long}</p><p>Short end.</p><p>Bye.</p>"
+    menu = "<div><a href=a>Home</a> <a href=b>News</a></div>"
+    for page in (f"<body>{menu}<div id=content>{inner}</div><div><a href=c>Next</a></div></body>", f"<body>{menu}{inner}<div><a href=c>Next</a></div></body>",
+                 f"<table><tr><td>{menu}</td></tr></table><section><div>{inner}</div></section>"):
+        assert html_text.main_text(page) == "\n".join(body)
+    assert html_text.main_text(f"<article><h1>News</h1><p>Brief.</p></article><div><p>{long}</p><p>{long}</p></div>") == "News\nBrief."
+    for attribute in ("data-id='search'", "class='share-price'", "id='related-work'", "title='menu'"):
+        assert html_text.main_text(f"<article><p>{long}</p><p {attribute}>Kept.</p></article>") == f"{long.strip()}\nKept."
+    for attribute in ("class='share-buttons'", "id=related_posts", "class='x cookie-notice'", "role=search"):
+        assert html_text.main_text(f"<article><p>{long}</p><div {attribute}>Gone.</div></article>") == long.strip()
+
+
+def test_pages_of_many_articles_take_little_time():
+    page = "".join(f"<div><article><p>Card {i} of a long list of cards</p></article></div>" for i in range(8000))
+    started = time.process_time()
+    assert html_text.main_text(page).count("\n") == 7999
+    assert time.process_time() - started < 10
