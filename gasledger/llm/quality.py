@@ -15,6 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, functions as F
 
 from gasledger.llm.statistics import STATISTICS, add_statistics
+from gasledger.llm.texts import sample_by_hash
 
 #: Share or mean of each statistic; the learned conditions compare these.
 FEATURES = {
@@ -113,7 +114,7 @@ def measure(docs: DataFrame) -> DataFrame:
 def fit(measured: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> list[list[Condition]]:
     """Learn the list from measured documents with a label (doc_id, quality: 1 good, 0 bad)."""
     known = labels.select("doc_id", "quality").dropna().dropDuplicates(["doc_id"])
-    rows = (measured.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "n_words").limit(max_rows)
+    rows = (sample_by_hash(measured.join(known, "doc_id"), "doc_id", max_rows)
             .select("quality", *[F.expr(e).cast("double") for e in FEATURES.values()]).collect())
     data = np.array([tuple(r) for r in rows], dtype=float).reshape(-1, 1 + len(FEATURES))
     return learn(data[:, 1:], data[:, 0] == 0, list(FEATURES))

@@ -35,6 +35,19 @@ def wrapped(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct("*").alias("_doc"), row_key(F.col("doc_id"), F.col("text")).alias("_key"))
 
 
+def sample_by_hash(rows: DataFrame, key: str, most: int) -> DataFrame:
+    """At most ``most`` rows, those with the smallest hashes of ``key``; all rows if there are no more.
+
+    Where there are more, rows beyond a hash that about that many fall below are dropped before sorting, so
+    tasks don't each hand on as many as the whole sample has.
+    """
+    n, value = rows.count(), F.xxhash64(key)
+    if n > most:
+        share = min(1.0, (most + 5 * most**0.5) / n)
+        rows = rows.filter(value <= F.lit(min(int(-(2**63) + share * 2**64), 2**63 - 1)))
+    return rows.orderBy(value, *rows.columns).limit(most)
+
+
 def numbered(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     """Add ``name``: each row's place from 0 in ``order``, without one task seeing all rows.
 

@@ -13,7 +13,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, functions as F
 
-from gasledger.llm.texts import ascii_lower
+from gasledger.llm.texts import ascii_lower, sample_by_hash
 
 #: Host (with its subdomains), start of the path, verdict.
 RULES = (("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
@@ -61,8 +61,8 @@ class UrlModel:
     """Trees and suffix statistics learned from labelled URLs (url, blocked: 0 or 1)."""
 
     def __init__(self, labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS):
-        rows = (lexical(split_url(labelled.select("url", F.col("blocked").cast("double").alias("label")).dropna()))
-                .orderBy(F.xxhash64("url"), "url", "label").limit(max_rows).coalesce(1).cache())
+        known = labelled.select("url", F.col("blocked").cast("double").alias("label")).dropna()
+        rows = lexical(split_url(sample_by_hash(known, "url", max_rows))).coalesce(1).cache()
         seen = rows.groupBy("_suffix").agg(F.sum("label"), F.count("*")).orderBy(F.desc("count(1)"), "_suffix").limit(MAX_SUFFIXES).collect()
         n, bad = sum(r[2] for r in seen), sum(r[1] for r in seen)
         self.usual = bad / n if n else 0.0

@@ -13,7 +13,7 @@ from itertools import combinations
 
 import numpy as np
 
-from gasledger.llm import decontamination, html_text, licenses, mixing, quality, secrets, sharding, toxicity, urls
+from gasledger.llm import decontamination, html_text, licenses, mixing, quality, secrets, sharding, texts, toxicity, urls
 from gasledger.llm.flow import transfers
 from gasledger.llm.statistics import text_statistics
 
@@ -256,3 +256,10 @@ def test_pages_of_many_articles_take_little_time():
     started = time.process_time()
     assert html_text.main_text(page).count("\n") == 7999
     assert time.process_time() - started < 10
+
+
+def test_samples_hold_the_smallest_hashes(spark):
+    rows = spark.range(5000).withColumnRenamed("id", "k").repartition(7)
+    hashes = sorted((r.h, r.k) for r in rows.selectExpr("k", "xxhash64(k) as h").collect())
+    for most in (400, 5000, 9000):
+        assert [r.k for r in texts.sample_by_hash(rows, "k", most).collect()] == [k for _, k in hashes[:most]]
