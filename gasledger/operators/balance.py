@@ -20,6 +20,7 @@ from gasledger.operators.joins import broadcast_bounded
 from gasledger.specs import STATUS_THRESHOLD_MCM
 
 BREAKDOWN_COLUMNS = ["gas_day", "component", "side", "volume_mcm"]
+BALANCE_COLUMNS = ["total_supply_mcm", "total_demand_mcm", "balance_mcm", "status", "complete"]
 #: Rule tables beyond this many rows are joined without a broadcast.
 MAX_BROADCAST_RULES = 100_000
 
@@ -40,9 +41,9 @@ def ordered_sum(values: Column, over: WindowSpec | None = None) -> Column:
                   F.aggregate(collected, F.lit(0.0).cast("double"), lambda acc, x: acc + x))
 
 
-def _member_rows(latest: DataFrame, rules: DataFrame) -> DataFrame:
+def _member_rows(latest: DataFrame, rules: DataFrame, versions: tuple[str, ...] = ()) -> DataFrame:
     r = rules.select("component", "side", "mode", "tier", "pubob_id")
-    return latest.select("gas_day", "pubob_id", "value_mcm").join(
+    return latest.select("gas_day", *versions, "pubob_id", "value_mcm").join(
         broadcast_bounded(r, MAX_BROADCAST_RULES), "pubob_id")
 
 
@@ -56,17 +57,19 @@ def _contribution(mode: Column, v: Column) -> Column:
     return F.when(mode == "sign_negative", -v).otherwise(F.coalesce(v, F.lit(0.0)))
 
 
-def component_tiers(latest: DataFrame, rules: DataFrame, mode: str | None = None) -> DataFrame:
+def component_tiers(latest: DataFrame, rules: DataFrame, mode: str | None = None,
+                    versions: tuple[str, ...] = ()) -> DataFrame:
     """Per (gas_day, component): tier-1 volume under the mode and tier-2 plain sum, with presence counts.
 
-    ``mode`` overrides the rules' mode for every component.
+    ``mode`` overrides the rules' mode for every component. ``versions`` are columns that tell apart
+    several states of the same gas days; each state is computed by itself.
     """
-    rows = _member_rows(latest, rules)
+    rows = _member_rows(latest, rules, versions)
     m = F.lit(mode) if mode else F.col("mode")
     v = F.col("value_mcm")
     t1 = (F.col("tier") == 1) & _qualifies(m, v)
     t2 = F.col("tier") == 2
-    return (rows.groupBy("gas_day", "component")
+    return (rows.groupBy("gas_day", *versions, "component")
             .agg(F.max("side").alias("side"),
                  F.count_if(t1).alias("t1_rows"),
                  ordered_sum(F.when(t1, _contribution(m, v))).alias("t1_volume"),
@@ -108,11 +111,11 @@ def component_fallback(latest: DataFrame, rules: DataFrame) -> DataFrame:
             .select("gas_day", "component", "tier", "volume_mcm"))
 
 
-def component_breakdown(latest: DataFrame, rules: DataFrame) -> DataFrame:
+def component_breakdown(latest: DataFrame, rules: DataFrame, versions: tuple[str, ...] = ()) -> DataFrame:
     """Daily volume of every component with its side; empty input gives an empty table."""
-    return (_with_choice(component_tiers(latest, rules))
+    return (_with_choice(component_tiers(latest, rules, versions=versions))
             .filter(F.col("tier").isNotNull())
-            .select(*BREAKDOWN_COLUMNS))
+            .select(*versions, *BREAKDOWN_COLUMNS))
 
 
 def side_totals(breakdown: DataFrame) -> DataFrame:
@@ -123,21 +126,21 @@ def side_totals(breakdown: DataFrame) -> DataFrame:
     return breakdown.groupBy("gas_day").agg(supply.alias("total_supply"), demand.alias("total_demand"))
 
 
-def over_all_days(agg: Column) -> Column:
+def over_all_days(agg: Column, versions: tuple[str, ...] = ()) -> Column:
     """``agg`` over every row of a per-gas-day table.
 
     Only used on tables with one row per gas day, whose size is bounded by the
     calendar, so the single window partition stays small while the breakdown is
     computed once instead of again for a global subquery.
     """
-    return agg.over(Window.partitionBy())
+    return agg.over(Window.partitionBy(*versions))
 
 
-def _per_day(breakdown: DataFrame, *aggs: Column) -> DataFrame:
-    return (breakdown.groupBy("gas_day")
+def _per_day(breakdown: DataFrame, *aggs: Column, versions: tuple[str, ...] = ()) -> DataFrame:
+    return (breakdown.groupBy("gas_day", *versions)
             .agg(F.array_sort(F.collect_set("component")).alias("_components"), *aggs)
             # Most days have the same components, so the set of these lists stays short.
-            .withColumn("_expected", F.size(F.array_distinct(F.flatten(over_all_days(F.collect_set("_components"))))))
+            .withColumn("_expected", F.size(F.array_distinct(F.flatten(over_all_days(F.collect_set("_components"), versions)))))
             .withColumn("_present", F.size("_components")))
 
 
@@ -157,17 +160,41 @@ def status(balance: Column, threshold: float = STATUS_THRESHOLD_MCM) -> Column:
 
 
 def daily_balance(breakdown: DataFrame, threshold: float = STATUS_THRESHOLD_MCM,
-                  totals_suffix: str = "") -> DataFrame:
-    """Supply minus demand per gas day, with status and completeness, in one aggregation."""
+                  totals_suffix: str = "", versions: tuple[str, ...] = ()) -> DataFrame:
+    """Supply minus demand per gas day, with status and completeness, in one aggregation.
+
+    With ``versions``, as in :func:`component_tiers`, each state's days are judged by that state alone.
+    """
     side = F.col("side")
     supply = F.coalesce(ordered_sum(F.when(side == "supply", F.col("volume_mcm"))), F.lit(0.0))
     demand = F.coalesce(ordered_sum(F.when(side == "demand", F.col("volume_mcm"))), F.lit(0.0))
     s, d = f"total_supply{totals_suffix}", f"total_demand{totals_suffix}"
-    return (_per_day(breakdown, supply.alias(s), demand.alias(d))
+    return (_per_day(breakdown, supply.alias(s), demand.alias(d), versions=versions)
             .withColumn("balance_mcm", F.col(s) - F.col(d))
             .withColumn("status", status(F.col("balance_mcm"), threshold))
             .withColumn("complete", F.col("_present") == F.col("_expected"))
-            .select("gas_day", s, d, "balance_mcm", "status", "complete"))
+            .select(*versions, "gas_day", s, d, "balance_mcm", "status", "complete"))
+
+
+def is_restated(old: Column, tolerance: float = 1e-6) -> Column:
+    """Whether a balance row is new or differs from its earlier state ``old``, a struct (NULL: none).
+
+    Volumes differ when they are more than ``tolerance`` apart.
+    """
+    found = old.isNull()
+    for name in BALANCE_COLUMNS:
+        differs = F.col(name) != old[name]
+        found = found | (differs & (F.abs(F.col(name) - old[name]) > tolerance) if name.endswith("_mcm") else differs)
+    return found
+
+
+def changed_days(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Rows of ``fresh`` that ``stored`` lacks or holds with other values, with the stored row as ``old``.
+
+    Days that only ``stored`` has give no row.
+    """
+    earlier = stored.select("gas_day", F.struct(*BALANCE_COLUMNS).alias("old"))
+    return fresh.join(earlier, "gas_day", "left").filter(is_restated(F.col("old")))
 
 
 def first_only(rows: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from gasledger.operators import observations as obs
 from gasledger.operators.joins import broadcast_bounded
 from gasledger.operators.revisions import build_log, latest_landed
 from gasledger.sources import landed as src
+from gasledger.specs import COLLECTED_CATEGORIES
 
 
 def parsed_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,8 +20,9 @@ def parsed_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def active_lines(spark: SparkSession, folder: str, fetched_before: dt.datetime | None = None,
-                 fetched_from: dt.datetime | None = None, only: DataFrame | None = None) -> DataFrame:
-    """Typed lines of usable files for collected items, optionally cut by landing time (UTC) or to items of ``only``.
+                 fetched_from: dt.datetime | None = None, only: DataFrame | None = None,
+                 categories: tuple[str, ...] = COLLECTED_CATEGORIES) -> DataFrame:
+    """Typed lines of usable files for relevant items of ``categories``, optionally cut by landing time (UTC) or to items of ``only``.
 
     The cuts are applied to whole files: a file holds one item and lands at one instant.
     """
@@ -34,7 +36,7 @@ def active_lines(spark: SparkSession, folder: str, fetched_before: dt.datetime |
         landed = landed.filter(F.col("fetched_at") >= F.lit(fetched_from))
     items = src.catalogue(spark, folder)
     lines = obs.parse_observations(landed, items)
-    collected = broadcast_bounded(cat.active_items(items).select("pubob_id"), obs.MAX_BROADCAST_ITEMS)
+    collected = broadcast_bounded(cat.active_items(items, categories).select("pubob_id"), obs.MAX_BROADCAST_ITEMS)
     return lines.join(collected, "pubob_id", "left_semi")
 
 

@@ -146,13 +146,41 @@ def persist_balance_job(spark: SparkSession, latest: DataFrame, rules: DataFrame
     return store.read(DAILY_BALANCE)
 
 
+def restate_balance_job(spark: SparkSession, rules: DataFrame, store: TableStore, now: Column | None = None) -> DataFrame:
+    """Restate breakdown and balance of the gas days that received revisions since they were last computed.
+
+    Those days follow from the run times stored in both tables, so days left over from a stopped run
+    are restated by the next one. Completeness is judged over the stored breakdown. Balance rows that
+    stay the same aren't written. Returns the changed ones, with the stored row before as ``old``.
+    After a change of rules or repaired units, :func:`persist_balance_job` recomputes every day.
+    """
+    now = _now(now)
+    log, stored = store.read(REVISION_LOG), store.read(COMPONENT_BREAKDOWN)
+    arrived = log.groupBy("gas_day").agg(F.max("ingested_at").alias("arrived"))
+    computed = stored.groupBy("gas_day").agg(F.min("updated_at").alias("computed"))
+    behind = arrived.join(computed, "gas_day", "left").filter("computed is null or arrived > computed")
+    # At most one entry for each day of the calendar.
+    days = [row["gas_day"] for row in behind.select("gas_day").collect()]
+    due = F.col("gas_day").isin(days)
+    breakdown = _materialise(spark, bal.component_breakdown(log.filter(due & F.col("is_latest")), rules)
+                             .withColumn("ingested_at", now).withColumn("updated_at", now))
+    every_day = stored.filter(~due).unionByName(breakdown)
+    changed = _materialise(spark, bal.changed_days(store.read(DAILY_BALANCE), bal.daily_balance(every_day, totals_suffix="_mcm"))
+                           .withColumn("ingested_at", now).withColumn("updated_at", now))
+    # The balance goes first: until the breakdown is stored, its days count as not yet computed.
+    store.replace_days(DAILY_BALANCE, changed)
+    store.replace_days(COMPONENT_BREAKDOWN, breakdown)
+    return changed
+
+
 def daily_run_job(spark: SparkSession, items: DataFrame, updates: DataFrame, landed: DataFrame, docs: DataFrame,
                   rules: DataFrame, store: TableStore, now: Column | None = None) -> DataFrame:
     """The whole daily job: catalogue, observations, generation, component breakdown and daily balance.
 
     The updated catalogue decides which items are collected and how their values convert. Unusable
     files go to the quarantine table and the run continues. Returns one row per stored table: rows
-    new to it, rows whose key it had, and lines skipped as already stored. A rerun changes run times only.
+    new to it, rows whose key it had, and lines skipped as already stored. Breakdown and balance are
+    restated for gas days with new revisions only. A rerun changes run times only.
     """
     stamp = now if now is not None else F.lit(dt.datetime.now(dt.timezone.utc))
     current = (CATALOGUE, GENERATION, COMPONENT_BREAKDOWN, DAILY_BALANCE)
@@ -160,7 +188,7 @@ def daily_run_job(spark: SparkSession, items: DataFrame, updates: DataFrame, lan
     refresh_catalogue_job(spark, items, updates, store, stamp)
     lines = refresh_observations_job(spark, landed, store.read(CATALOGUE), store, stamp).filter("pubob_id is null").first()
     refresh_generation_job(spark, docs, store, stamp)
-    persist_balance_job(spark, store.read(REVISION_LOG).filter("is_latest"), rules, store, stamp)
+    restate_balance_job(spark, rules, store, stamp)
     report = [(REVISION_LOG.name, lines.written, 0, lines.duplicates_skipped)]
     for spec in current:
         rows, touched = store.read(spec).agg(F.count(F.lit(1)), F.count_if(F.col("updated_at") == stamp)).first()
@@ -300,8 +328,9 @@ class IncrementalRefresh:
         runs = [days[i:i + days_per_run] for i in range(0, len(days), days_per_run)]
         done = 0
         for run_days in runs[: max_runs if max_runs is not None else len(runs)]:
-            day = utc_date("fetched_at")
-            files = pending.filter((day >= F.lit(run_days[0])) & (day <= F.lit(run_days[-1])))
+            # Two instants, unlike a computed date, are compared in the scan itself.
+            start, end = (dt.datetime.combine(d, dt.time(), dt.timezone.utc) for d in (run_days[0], run_days[-1] + dt.timedelta(days=1)))
+            files = pending.filter((F.col("fetched_at") >= F.lit(start)) & (F.col("fetched_at") < F.lit(end)))
             # What is pending follows from the recorded file ids. The number keeps the run apart from
             # earlier ones of the same landing day, so files that land later that day get a run too.
             name = f"{run_days[-1].isoformat()}-{len(self.runs.committed_names()):08d}"

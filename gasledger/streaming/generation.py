@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -36,7 +38,7 @@ class GenerationSink:
         self.runs.commit(name, attempt)
 
 
-def start(spark: SparkSession, landing_glob: str, sink: GenerationSink, checkpoint: str,
+def start(spark: SparkSession, landing_glob: str, sink: Callable[[DataFrame, str], None], checkpoint: str,
           files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
     stream = (spark.readStream.schema(LANDED_SCHEMAS["generation_docs"])
               .option("maxFilesPerTrigger", files_per_batch).parquet(landing_glob))
