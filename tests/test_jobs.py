@@ -7,10 +7,12 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gasledger.plans import jobs, revisions
 from gasledger.session import scratch_dir
 from gasledger.sources import landed as src
+from gasledger.sources.runlog import CommittedRuns
 from gasledger.sources.store import TableStore
 from gasledger.specs import COMPONENT_BREAKDOWN, DAILY_BALANCE, REVISION_LOG
 from tests.conftest import assert_same_rows, sf_folder
@@ -60,6 +62,22 @@ def test_incremental_stop_inside_a_run_then_restart(spark, folder):
     assert_same_rows(job.log().select(*LOG_COLS), _rows(revisions.refresh_observations(spark, folder)))
 
 
+def test_stored_rows_of_some_days_read_no_other_day(spark):
+    """Runs made up for the test: two of them bring rows of the same gas day."""
+    runs = CommittedRuns(spark, scratch_dir(spark, "test-days"))
+    schema = T.StructType([T.StructField("gas_day", T.DateType()), T.StructField("value", T.LongType())])
+    first, second, third = (dt.date(2026, 1, d) for d in (1, 2, 3))
+    for name, rows in {"a": [(first, 1), (second, 2)], "b": [(second, 3), (third, 4)], "c": [(second, 5)]}.items():
+        attempt = runs.begin(name)
+        runs.write(spark.createDataFrame(rows, schema), "rows", attempt, ("gas_day",))
+        if name != "c":
+            runs.commit(name, attempt)
+    found = runs.read_days("rows", schema, [second]).select("gas_day", "value")
+    assert sorted(map(tuple, found.collect())) == [(second, 2), (second, 3)]
+    assert all("gas_day=2026-01-02" in file for file in found.inputFiles())
+    assert runs.read_days("rows", schema, [dt.date(2026, 1, 9)]) is None
+
+
 def test_persist_replaces_whole_days_only(spark):
     store = TableStore(spark, scratch_dir(spark, "test-persist"))
     d1, d2 = dt.date(2026, 3, 1), dt.date(2026, 3, 2)
