@@ -13,7 +13,7 @@ from gasledger.plans import jobs, revisions
 from gasledger.session import scratch_dir
 from gasledger.sources import landed as src
 from gasledger.sources.runlog import CommittedRuns
-from gasledger.sources.store import TableStore
+from gasledger.sources.store import TableStore, list_names
 from gasledger.specs import COMPONENT_BREAKDOWN, DAILY_BALANCE, REVISION_LOG
 from tests.conftest import assert_same_rows, sf_folder
 
@@ -62,6 +62,21 @@ def test_incremental_stop_inside_a_run_then_restart(spark, folder):
     assert_same_rows(job.log().select(*LOG_COLS), _rows(revisions.refresh_observations(spark, folder)))
 
 
+def test_each_run_of_a_backlog_reads_its_own_landing_days(spark, folder, monkeypatch):
+    job = jobs.IncrementalRefresh(spark, scratch_dir(spark, "test-backlog"))
+    read = []
+    apply = job.apply
+
+    def watched(lines, *args):
+        read.append({row[0] for row in lines.select(F.input_file_name()).distinct().collect()})
+        return apply(lines, *args)
+
+    monkeypatch.setattr(job, "apply", watched)
+    assert job.run(src.landed_readings(spark, folder), src.catalogue(spark, folder), max_runs=3) == 3
+    assert all(read) and not (read[0] & read[1] or read[1] & read[2] or read[0] & read[2])
+    assert not [name for name in list_names(spark, job.runs.root) if name.startswith("pending")]
+
+
 def test_stored_rows_of_some_days_read_no_other_day(spark):
     """Runs made up for the test: two of them bring rows of the same gas day."""
     runs = CommittedRuns(spark, scratch_dir(spark, "test-days"))
