@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 
 from gasledger.operators import generation as gen
 from gasledger.operators.joins import broadcast_bounded
+from gasledger.session import materialise
 from gasledger.sources.runlog import CommittedRuns
 from gasledger.specs import GENERATION, GENERATION_KEY
 
@@ -41,7 +42,8 @@ class HourlyGenerationSink:
         attempt = self.runs.begin(name)
         known = self.runs.read("newest", NEWEST_SCHEMA)
         newest = known.agg(F.max("newest")).first()[0] if known is not None else None
-        records = gen.parse_generation_docs(batch).filter(F.col("start_time").isNotNull())
+        # The documents are parsed once; the steps below go over their records several times.
+        records = materialise(gen.parse_generation_docs(batch).filter(F.col("start_time").isNotNull()))
         # One row a document of the batch.
         documents = records.groupBy("doc_id", "fetched_at").agg(F.max("start_time").alias("_newest"))
         earlier = Window.orderBy("fetched_at", "doc_id").rowsBetween(Window.unboundedPreceding, -1)

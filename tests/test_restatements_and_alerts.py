@@ -114,6 +114,21 @@ def test_hourly_generation_sets_late_records_aside(spark, documents_per_batch):
     assert [r.generation_mw for r in sink.late_records().collect()] == [9.0]
 
 
+def test_hourly_generation_reads_each_document_once(spark):
+    """Documents made up for the test, counted whenever their text is read."""
+    text = _document([("2026-01-01", 1, "WIND", 100, "2026-01-01T00:00:00Z", "2026-01-01T00:00:00Z")])
+    rows = [(i, dt.datetime(2026, 1, 5, i, tzinfo=UTC), text) for i in range(3)]
+    read = spark.sparkContext.accumulator(0)
+
+    def count(body):
+        read.add(1)
+        return body
+
+    batch = spark.createDataFrame(rows, LANDED_SCHEMAS["generation_docs"]).withColumn("body", F.udf(count).asNondeterministic()("body"))
+    HourlyGenerationSink(spark, scratch_dir(spark, "test-hourly-once"))(batch, "0")
+    assert read.value == len(rows)
+
+
 @pytest.mark.parametrize("dates_per_batch", [1, 5])
 def test_silence_alerts_agree_with_a_plain_search(spark, dates_per_batch):
     folder = sf_folder("sf0.001")
