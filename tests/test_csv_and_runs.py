@@ -52,6 +52,16 @@ def test_tables_come_back_from_csv_as_they_were(spark):
     assert read_table(spark, DAILY_BALANCE, store.export_csv(DAILY_BALANCE, f"{store.root}/csv")).count() == 0
 
 
+def test_csv_copies_are_cut_into_files_of_bounded_length(spark, monkeypatch):
+    monkeypatch.setattr("gasledger.sources.store.CSV_ROWS_PER_FILE", 2)
+    store = TableStore(spark, scratch_dir(spark, "csv-length-test"))
+    rows = [(f"P{i}", *[None] * (len(CATALOGUE.columns) - 1)) for i in range(5)]
+    store.overwrite(CATALOGUE, spark.createDataFrame(rows, CATALOGUE.schema).coalesce(1))
+    back = read_table(spark, CATALOGUE, store.export_csv(CATALOGUE, f"{store.root}/csv"))
+    assert len(back.inputFiles()) == 3
+    assert sorted(map(str, back.collect())) == sorted(map(str, store.read(CATALOGUE).collect()))
+
+
 def test_run_counts_tell_new_keys_from_stored_ones(spark):
     records = spark.createDataFrame([(1, "a"), (1, "b"), (1, "b"), (2, "b"), (2, None), (3, None)], "run_at int, k string")
     runs = spark.range(1, 5).selectExpr("cast(id as int) as run_at")
