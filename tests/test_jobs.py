@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gasledger.operators import observations as obs
 from gasledger.plans import jobs, revisions
 from gasledger.session import scratch_dir
 from gasledger.sources import landed as src
@@ -77,6 +78,18 @@ def test_each_run_of_a_backlog_reads_its_own_landing_days(spark, folder, monkeyp
     assert not [name for name in list_names(spark, job.runs.root) if name.startswith("pending")]
 
 
+def test_later_runs_count_no_table_and_write_no_copy_of_their_lines(spark, folder, monkeypatch):
+    job = jobs.IncrementalRefresh(spark, scratch_dir(spark, "test-light-runs"))
+    landed, items = src.landed_readings(spark, folder).orderBy("fetched_at"), src.catalogue(spark, folder)
+    assert job.apply(landed.limit(200), items, "a")
+    extra = []
+    for module in (jobs, obs):
+        for name in ("broadcast_bounded", "materialise"):
+            monkeypatch.setattr(module, name, lambda df, *args: extra.append(args) or df)
+    assert job.apply(landed, items, "b") and not extra
+    assert_same_rows(job.log().select(*LOG_COLS), _rows(revisions.refresh_observations(spark, folder)))
+
+
 def test_stored_rows_of_some_days_read_no_other_day(spark):
     """Runs made up for the test: two of them bring rows of the same gas day."""
     runs = CommittedRuns(spark, scratch_dir(spark, "test-days"))

@@ -3,6 +3,8 @@ and a restart from the checkpoint equal the batch queries, with nothing duplicat
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from gasledger.functions.gasday import utc_date
@@ -47,6 +49,20 @@ def test_stream_revision_log_late_alerts_and_balance(spark, folder):
     assert_same_rows(sink.daily_balance().select(*daily.columns), [tuple(r) for r in daily.collect()])
 
 
+def test_a_batch_stores_the_breakdown_of_its_own_gas_days(spark, folder):
+    items, rules = src.catalogue(spark, folder), src.balance_rules(spark, folder)
+    sink = obs_stream.RevisionLogSink(spark, scratch_dir(spark, "test-own-days"), items, rules=rules)
+    lines = src.landed_readings(spark, folder)
+    last_days = lines.agg({"fetched_at": "max"}).first()[0] - dt.timedelta(days=3)
+    sink(lines.filter(lines.fetched_at < last_days), "0")
+    sink(lines.filter(lines.fetched_at >= last_days), "1")
+    first, second = (sink.refresh.runs.read_attempt("breakdown", obs_stream.BREAKDOWN_SCHEMA, a) for a in sink.refresh.runs.attempts())
+    days = [{r.gas_day for r in part.select("gas_day").collect()} for part in (first, second)]
+    assert days[1] and days[0] - days[1]
+    daily = balance.daily_balance(spark, folder)
+    assert_same_rows(sink.daily_balance().select(*daily.columns), [tuple(r) for r in daily.collect()])
+
+
 def test_stream_generation_current(spark, folder):
     sink = gen_stream.GenerationSink(spark, scratch_dir(spark, "test-gen-stream"))
     _land_in_two_halves(spark, src.read_landed(spark, folder, "generation_docs"),
