@@ -156,7 +156,8 @@ def paths(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
         large = rows.filter((F.col("count") > SMALL_NODE) & ~full)
         if not large.limit(1).count():
             return small, crowded
-        rows = descend(large.select("node", "class", "used", F.col("count").alias("above")).join(classes, "class"))
+        # Written before their nodes are counted, or each branching would be done twice.
+        rows = materialise(descend(large.select("node", "class", "used", F.col("count").alias("above")).join(classes, "class")))
 
 
 def block_pairs(crowded: DataFrame) -> DataFrame:

@@ -76,3 +76,18 @@ def test_few_links_are_found_in_a_large_family_of_one_template(spark):
 
 def test_empty_table_gives_no_rows(spark):
     assert near_duplicates.find(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_each_branching_of_large_nodes_is_computed_once(spark, monkeypatch):
+    """Sketches made up for the test: two tokens to choose from at each position, so nodes halve."""
+    draw, plans, materialise = random.Random(9), [], near_duplicates.materialise
+    rows = [(i, b"".join(draw.randrange(2).to_bytes(4, "little") for _ in range(near_duplicates.TOKENS)), i) for i in range(400)]
+
+    def watched(df):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return materialise(df)
+
+    monkeypatch.setattr(near_duplicates, "materialise", watched)
+    near_duplicates.paths(spark.createDataFrame(rows, "class long, tokens binary, group long"))
+    branchings = [sum("Generate" in line and "_free" in line for line in plan.splitlines()) for plan in plans]
+    assert max(branchings) == 1
