@@ -110,10 +110,16 @@ def _postings(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Re
         yield flush()
 
 
-def shared_ngrams(bucket: pa.Table) -> pa.Table:
-    """class, size and tokens (n-grams that other classes have too) from the postings of one bucket."""
-    joined = lambda name, kind: np.frombuffer(b"".join(bucket[name].to_pylist()), dtype=kind)
-    classes, sizes, counts = joined("classes", np.int64), joined("sizes", np.int32), joined("counts", np.int32)
+def _joined(rows: pa.Table, name: str, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(rows[name].to_pylist()), dtype=kind)
+
+
+def shared_ngrams(bucket: pa.Table, lots: int) -> pa.Table:
+    """Tokens (n-grams that several classes have) from the postings of one bucket, a row for each of ``lots`` lots of classes.
+
+    A class has tokens in as many buckets as there are, so a row for each class and bucket would be far too many.
+    """
+    classes, sizes, counts = _joined(bucket, "classes", np.int64), _joined(bucket, "sizes", np.int32), _joined(bucket, "counts", np.int32)
     ngrams = np.concatenate([unpacked(raw) for raw in bucket["ngrams"].to_pylist()])
     known, first = np.unique(classes, return_index=True)
     once = np.zeros(len(classes), dtype=bool)
@@ -130,27 +136,32 @@ def shared_ngrams(bucket: pa.Table) -> pa.Table:
     tokens = np.repeat(level << np.uint64(56), times) | place | ngrams
     several = np.repeat(times > 1, times)
     owner, tokens = owner[several], tokens[several]
-    order = np.argsort(owner, kind="stable")
+    lot = known % lots
+    order = np.lexsort((owner, lot[owner]))
     owner, tokens = owner[order], tokens[order]
-    some, starts = np.unique(owner, return_index=True)
-    stops = np.append(starts[1:], len(owner))
+    starts = np.flatnonzero(np.diff(owner, prepend=-1))
+    some, stops = owner[starts], np.append(starts[1:], len(owner))
+    found, begin = np.unique(lot[some], return_index=True)
+    rows = [(int(k), known[some[i:j]].tobytes(), sizes[first][some[i:j]].tobytes(), (stops - starts)[i:j].astype(np.int32).tobytes(),
+             tokens[starts[i] : stops[j - 1]].tobytes()) for k, i, j in zip(found, begin, np.append(begin[1:], len(some)), strict=True)]
+    names, types = ("lot", "classes", "sizes", "counts", "tokens"), (pa.int64(), *[pa.binary()] * 4)
+    return pa.table({name: pa.array([row[k] for row in rows], kind) for k, (name, kind) in enumerate(zip(names, types, strict=True))})
+
+
+def candidates_of(lot: pa.Table, similarity: int) -> pa.Table:
+    """class, size, all tokens and the rarest ones of each class of a lot that has enough tokens to link."""
+    classes, sizes, counts = _joined(lot, "classes", np.int64), _joined(lot, "sizes", np.int32), _joined(lot, "counts", np.int32)
+    known, first, place = np.unique(classes, return_index=True, return_inverse=True)
+    needed = -(-similarity * sizes[first].astype(np.int64) // 100)
+    has = np.bincount(place, counts, len(known)).astype(np.int64)
+    kept = np.repeat((has >= needed)[place], counts)
+    owner, tokens = np.repeat(place, counts)[kept], _joined(lot, "tokens", np.int64)[kept]
+    tokens = tokens[np.argsort(owner, kind="stable")]
+    some = np.flatnonzero(has >= needed)
+    sets = [np.sort(part) for part in np.split(tokens, np.cumsum(has[some])[:-1])] if len(some) else []
     return pa.table({"class": pa.array(known[some]), "size": pa.array(sizes[first][some].astype(np.int64)),
-                     "tokens": pa.array([tokens[i:j].tobytes() for i, j in zip(starts, stops, strict=True)], pa.binary())})
-
-
-def _candidates(batches: Iterator[pa.RecordBatch], similarity: int) -> Iterator[pa.RecordBatch]:
-    """class, size, all tokens and the rarest ones of each class (class, size, parts) that has enough tokens to link."""
-    for batch in batches:
-        rows = []
-        for number, size, parts in zip(*(batch.column(k).to_pylist() for k in range(3)), strict=True):
-            tokens = np.sort(np.frombuffer(b"".join(parts), dtype=np.int64))
-            needed = -(-similarity * size // 100)
-            if len(tokens) >= needed:
-                rows.append((number, size, tokens.tobytes(), tokens[: len(tokens) - needed + 1]))
-        columns = list(zip(*rows, strict=True)) if rows else [[]] * 4
-        types = (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()))
-        yield pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in zip(columns, types, strict=True)],
-                                         names=["class", "size", "tokens", "rarest"])
+                     "tokens": pa.array([part.tobytes() for part in sets], pa.binary()),
+                     "rarest": pa.array([part[: len(part) - n + 1] for part, n in zip(sets, needed[some], strict=True)], pa.list_(pa.int64()))})
 
 
 class InvertedLists:
@@ -268,11 +279,12 @@ def join(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     described = materialise(texts.mapInArrow(_describe, f"doc_id {dict(docs.dtypes)['doc_id']}, n_shingles long, class long"))
     classes = materialise(described.filter("class is not null").groupBy("class").agg(
         F.count("*").alias("copies"), F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size")))
-    buckets = 1 + (classes.agg(F.sum("size")).head()[0] or 0) // BUCKET
+    ngrams = classes.agg(F.sum("size")).head()[0] or 0
+    buckets, lots = 1 + ngrams // BUCKET, 1 + ngrams // COLLECTED
     postings = texts.select("text").mapInArrow(partial(_postings, buckets=buckets), "bucket int, classes binary, sizes binary, counts binary, ngrams binary")
-    shared = postings.groupBy("bucket").applyInArrow(shared_ngrams, "class long, size long, tokens binary")
-    candidates = materialise(shared.groupBy("class").agg(F.first("size").alias("size"), F.collect_list("tokens").alias("parts"))
-                             .mapInArrow(partial(_candidates, similarity=similarity), "class long, size long, tokens binary, rarest array<long>"))
+    # Plain functions of one argument: Spark tells by the number of arguments whether they want the key too.
+    shared = postings.groupBy("bucket").applyInArrow(lambda bucket: shared_ngrams(bucket, lots), "lot long, classes binary, sizes binary, counts binary, tokens binary")
+    candidates = materialise(shared.groupBy("lot").applyInArrow(lambda lot: candidates_of(lot, similarity), "class long, size long, tokens binary, rarest array<long>"))
     dealt = nodes_of(candidates).join(classes.select("class", "copies"), "class")
     found = materialise(dealt.groupBy("node").applyInArrow(_linker(similarity), "a long, b long, links long"))
     labels = components(found.filter("a <> b").select("a", "b")).withColumnRenamed("node", "class")

@@ -9,9 +9,11 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
-from gasledger.llm import ngram_join, token_alignment, whitening
+from gasledger.llm import near_duplicates, ngram_join, token_alignment, whitening
 
 from tests.llm.test_near_duplicates import labels, word_sets
 
@@ -47,6 +49,27 @@ def test_join_counts_all_links_of_clusters_cut_into_blocks(spark, monkeypatch):
     check_join(spark, family(random.Random(6), 90, 120, 0.015) + family(random.Random(7), 30, 400, 0.01))
 
 
+def test_rows_between_buckets_and_lots_do_not_grow_with_the_texts():
+    texts = family(random.Random(8), 60, 100, 0.005) + family(random.Random(9), 20, 80, 0)
+    buckets, lots = 12, 3
+    postings = pa.Table.from_batches(ngram_join._postings(iter([pa.RecordBatch.from_arrays([pa.array(texts)], names=["text"])]), buckets))
+    shared = pa.concat_tables([ngram_join.shared_ngrams(postings.filter(pc.equal(postings["bucket"], k)), lots) for k in range(buckets)])
+    assert 0 < len(shared) <= buckets * lots
+    found = pa.concat_tables([ngram_join.candidates_of(shared.filter(pc.equal(shared["lot"], k)), 80) for k in range(lots)])
+    sets = {ngram_join.class_of(s): set(s.tolist()) for s in map(near_duplicates.shingles, texts)}
+    times = Counter(x for s in sets.values() for x in s)
+    several = {c: sum(times[x] > 1 for x in s) for c, s in sets.items()}
+    assert {r["class"]: (r["size"], len(r["tokens"]) // 8) for r in found.to_pylist()} == \
+        {c: (len(s), several[c]) for c, s in sets.items() if several[c] and 100 * several[c] >= 80 * len(s)}
+
+
+def test_join_agrees_with_all_pairs_over_several_lots(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BUCKET", 900)
+    monkeypatch.setattr(ngram_join, "COLLECTED", 2000)
+    draw = random.Random(10)
+    check_join(spark, [t for _ in range(30) for t in family(draw, draw.randrange(1, 5), draw.randrange(6, 150), 0.01)])
+
+
 def test_join_of_an_empty_table_is_empty(spark):
     assert ngram_join.join(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
