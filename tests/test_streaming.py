@@ -63,6 +63,16 @@ def test_a_batch_stores_the_breakdown_of_its_own_gas_days(spark, folder):
     assert_same_rows(sink.daily_balance().select(*daily.columns), [tuple(r) for r in daily.collect()])
 
 
+def test_late_alerts_are_raised_without_reading_the_new_rows_back(spark, folder, monkeypatch):
+    sink = obs_stream.RevisionLogSink(spark, scratch_dir(spark, "test-late-only"), src.catalogue(spark, folder), late_after_days=3)
+    read = []
+    monkeypatch.setattr(sink.refresh.runs, "read_attempt", lambda part, *_: read.append(part))
+    sink(src.landed_readings(spark, folder), "0")
+    assert not read
+    alerts = revisions.late_revisions(spark, folder)
+    assert_same_rows(sink.alerts().select(*alerts.columns), [tuple(r) for r in alerts.collect()])
+
+
 def test_stream_generation_current(spark, folder):
     sink = gen_stream.GenerationSink(spark, scratch_dir(spark, "test-gen-stream"))
     _land_in_two_halves(spark, src.read_landed(spark, folder, "generation_docs"),
