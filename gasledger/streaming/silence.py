@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql import types as T
 
-from gasledger.plans.jobs import RUN_ROWS_SCHEMA, IncrementalRefresh
+from gasledger.plans.jobs import IncrementalRefresh
+from gasledger.session import side_by_side
 
 ALERT_SCHEMA = T.StructType([T.StructField("pubob_id", T.StringType()), T.StructField("silent_since", T.TimestampType()),
                              T.StructField("resumed_at", T.TimestampType())])
@@ -34,12 +33,11 @@ class SilenceSink:
         name = runs.next_name(batch_id)
         if name is None:
             return
-        clock = batch.agg(F.max("fetched_at")).first()[0]
-        self.refresh.apply(batch, self.items, name, before_commit=lambda _, attempt, days: self._check(attempt, clock))
+        self.refresh.apply(batch, self.items, name, derive=lambda attempt, fresh, _: self._check(attempt, fresh, batch))
 
-    def _check(self, attempt: str, clock: dt.datetime | None) -> None:
+    def _check(self, attempt: str, fresh: DataFrame, batch: DataFrame) -> None:
         runs = self.refresh.runs
-        fresh = runs.read_attempt("rows", RUN_ROWS_SCHEMA, attempt)
+        clock = batch.agg(F.max("fetched_at")).first()[0]
         published = fresh.select("pubob_id", F.col("first_fetched_at").alias("published_at")).distinct()
         state = runs.read("items", STATE_SCHEMA, last_only=True)
         state = state if state is not None else self.refresh.spark.createDataFrame([], STATE_SCHEMA)
@@ -54,10 +52,9 @@ class SilenceSink:
                  .withColumn("silent", F.coalesce("next_at", "now") > ends))
         # A silence is reported while it lasts, and once more with its end when the item publishes again.
         due = F.col("silent") & (F.col("next_at").isNotNull() | ~F.col("alerted"))
-        runs.write(steps.filter(due).select("pubob_id", F.col("published_at").alias("silent_since"), F.col("next_at").alias("resumed_at")),
-                   "alerts", attempt)
-        runs.write(steps.filter("next_at is null").select("pubob_id", "published_at", F.col("silent").alias("alerted"), F.col("now").alias("clock")),
-                   "items", attempt)
+        alerts = steps.filter(due).select("pubob_id", F.col("published_at").alias("silent_since"), F.col("next_at").alias("resumed_at"))
+        items = steps.filter("next_at is null").select("pubob_id", "published_at", F.col("silent").alias("alerted"), F.col("now").alias("clock"))
+        side_by_side(self.refresh.spark, lambda: runs.write(alerts, "alerts", attempt), lambda: runs.write(items, "items", attempt))
 
     def raised(self) -> DataFrame:
         """Every report in the order it was made: the alert of a silence, and the report of its end."""

@@ -156,3 +156,14 @@ def test_silence_alerts_agree_with_a_plain_search(spark, dates_per_batch):
     assert_same_rows(sink.silences(), expected)
     raised = sink.raised().filter("resumed_at is null")
     assert raised.count() == raised.distinct().count()
+
+
+def test_silences_are_found_without_reading_the_new_rows_back(spark, monkeypatch):
+    folder = sf_folder("sf0.001")
+    sink = SilenceSink(spark, scratch_dir(spark, "test-silence-once"), src.catalogue(spark, folder))
+    read, read_attempt = [], sink.refresh.runs.read_attempt
+    monkeypatch.setattr(sink.refresh.runs, "read_attempt", lambda part, *rest: read.append(part) or read_attempt(part, *rest))
+    for day in (10, 20):
+        lines = src.landed_readings(spark, folder)
+        sink(lines.filter(F.dayofmonth("fetched_at").between(day - 9, day)), str(day))
+    assert "rows" not in read and sink.silences().count()
