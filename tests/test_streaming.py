@@ -73,6 +73,19 @@ def test_late_alerts_are_raised_without_reading_the_new_rows_back(spark, folder,
     assert_same_rows(sink.alerts().select(*alerts.columns), [tuple(r) for r in alerts.collect()])
 
 
+def test_the_new_rows_of_a_batch_have_no_more_partitions_than_gas_days(spark, folder, monkeypatch):
+    sink = obs_stream.RevisionLogSink(spark, scratch_dir(spark, "test-few-tasks"), src.catalogue(spark, folder), late_after_days=3)
+    lines, partitions, derive = src.landed_readings(spark, folder), [], sink._derive
+    monkeypatch.setattr(sink, "_derive", lambda attempt, fresh, stored: (partitions.append(fresh.rdd.getNumPartitions()), derive(attempt, fresh, stored)))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "90")
+    try:
+        sink(lines.filter(utc_date("fetched_at") == lines.agg({"fetched_at": "max"}).first()[0].date()), "0")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert partitions and partitions[0] <= sink.log().select("gas_day").distinct().count()
+
+
 def test_stream_generation_current(spark, folder):
     sink = gen_stream.GenerationSink(spark, scratch_dir(spark, "test-gen-stream"))
     _land_in_two_halves(spark, src.read_landed(spark, folder, "generation_docs"),
